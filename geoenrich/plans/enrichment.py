@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geoenrich.functions import sqltext
 from geoenrich.operators.cells import dedup_per_cell_day, tag_hotels, tag_weather
 from geoenrich.operators.enrich import ENRICHED_COLUMNS, join_readings_hotels
 from geoenrich.operators.repair import repair_coordinates
@@ -184,10 +185,34 @@ def enrich_days_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_days(spark, tables_dir, latest_dates(spark, tables_dir), target)
 
 
-__all__ = [
-    "ENRICHED_COLUMNS",
-    "ENRICHED_SCHEMA",
-    "ENRICHED_STORED_SCHEMA",
-    "TAGGED_HOTEL_COLUMNS",
-    "WEATHER_COLUMNS",
-]
+
+
+# Reference SQL (DuckDB) for the jobs above, over views of the four input tables.
+_ENRICHED_SELECT = """
+  k.lng, k.lat, k.avg_tmpr_f, k.avg_tmpr_C, k.wthr_date, k.year, k.month, k.day, k.geohash,
+  h.Id, h.Name, h.Country, h.City, h.Address, h.Latitude, h.Longitude"""
+
+REPAIRED_HOTELS_SQL = f"WITH {sqltext.REPAIRED_HOTELS} SELECT * FROM repaired_hotels"
+
+TAGGED_HOTELS_SQL = f"WITH {sqltext.TAGGED_HOTELS} SELECT * FROM tagged_hotels"
+
+TAGGED_WEATHER_SQL = f"WITH {sqltext.TAGGED_WEATHER} SELECT * FROM tagged_weather"
+
+KEPT_READINGS_SQL = f"WITH {sqltext.KEPT_READINGS} SELECT * FROM kept_readings"
+
+ENRICHED_ROWS_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, {sqltext.KEPT_READINGS}
+SELECT {_ENRICHED_SELECT}
+FROM kept_readings k LEFT JOIN tagged_hotels h ON k.geohash = h.Hotel_Geohash"""
+
+ENRICHED_STORED_SQL = f"""SELECT lng, lat, avg_tmpr_f, avg_tmpr_C, wthr_date, geohash, Id, Name, Country, City,
+  Address, Latitude, Longitude, year, month, day FROM ({ENRICHED_ROWS_SQL}) e"""
+
+UNREPAIRED_JOIN_SQL = f"""WITH {sqltext.PARSED_HOTELS},
+raw_tagged AS (SELECT *, {sqltext.geohash_sql('Latitude', 'Longitude')} AS Hotel_Geohash FROM parsed_hotels),
+{sqltext.KEPT_READINGS}
+SELECT {_ENRICHED_SELECT}
+FROM kept_readings k LEFT JOIN raw_tagged h ON k.geohash = h.Hotel_Geohash"""
+
+LATEST_WEEK_ENRICHED_SQL = f"""SELECT * FROM ({ENRICHED_ROWS_SQL}) e
+WHERE wthr_date IN (SELECT DISTINCT wthr_date FROM weather WHERE wthr_date IS NOT NULL
+                    ORDER BY wthr_date DESC LIMIT 7)"""
