@@ -4,13 +4,13 @@ A geohash of precision ``p`` is a Z-order code over a regular grid: longitude
 gets ``ceil(5p/2)`` bits, latitude ``floor(5p/2)``, the bits are interleaved
 from the most significant one with longitude first, and each group of five
 bits is one character of the base-32 alphabet below.  Every function here
-builds a Catalyst expression (floor, shifts, masks, ``conv``, ``translate``),
+builds a Catalyst expression (floor, shifts, masks, ``substr``, ``translate``),
 so tagging billions of rows stays inside whole-stage code generation with no
 Python on the executors.
 
-Grid cell indices are computed at the finest supported precision (12, i.e.
-30 bits per axis) and shifted down: the geohash at precision ``p`` is the
-prefix of the geohash at precision 12, so one code serves every precision.
+Each character is read from a 32-entry table indexed by the character's own
+longitude and latitude bits, the tables being generated from the interleaving
+rule, so the expression stays small (linear in the precision).
 """
 
 from __future__ import annotations
@@ -20,28 +20,55 @@ from pyspark.sql import functions as F
 
 # The standard geohash alphabet: digits and lower-case letters without a, i, l, o.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
-# The alphabet Spark's conv() uses for base 32.
-_CONV32_ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 MAX_PRECISION = 12
-_AXIS_BITS = 30  # bits per axis at precision 12 (60 bits in total)
-
-# Morton "spread" masks: move the low 32 bits of a value to the even bit positions.
-_SPREAD = [
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-]
-# Inverse masks: gather the even bit positions back into the low bits.
-_COMPACT = [
-    (1, 0x3333333333333333),
-    (2, 0x0F0F0F0F0F0F0F0F),
-    (4, 0x00FF00FF00FF00FF),
-    (8, 0x0000FFFF0000FFFF),
-    (16, 0x00000000FFFFFFFF),
-]
+
+
+def _char_bits(j: int) -> tuple[int, int]:
+    """(longitude bits, latitude bits) carried by character ``j``: (3, 2) for even j, (2, 3) for odd."""
+    return (3, 2) if j % 2 == 0 else (2, 3)
+
+
+def _char_table(j: int) -> str:
+    """The 32 characters for every (x chunk, y chunk) of character ``j``, indexed x * 2^ybits + y.
+
+    Bits alternate inside a character starting with longitude for even ``j``
+    and with latitude for odd ``j``; the table is generated from that rule.
+    """
+    xb, yb = _char_bits(j)
+    out = []
+    for xc in range(1 << xb):
+        for yc in range(1 << yb):
+            code, xi, yi = 0, xb - 1, yb - 1
+            for m in range(5):
+                lng_bit = (m % 2 == 0) if j % 2 == 0 else (m % 2 == 1)
+                if lng_bit:
+                    bit, xi = (xc >> xi) & 1, xi - 1
+                else:
+                    bit, yi = (yc >> yi) & 1, yi - 1
+                code = (code << 1) | bit
+            out.append(GEOHASH_ALPHABET[code])
+    return "".join(out)
+
+
+def _chunk_digits(j: int, axis: int) -> str:
+    """For each alphabet character, the digit of its x (axis 0) or y (axis 1) chunk in character ``j``."""
+    table = _char_table(j)
+    xb, yb = _char_bits(j)
+    digits = []
+    for ch in GEOHASH_ALPHABET:
+        i = table.index(ch)
+        digits.append(str(i >> yb if axis == 0 else i & ((1 << yb) - 1)))
+    return "".join(digits)
+
+
+def _chunk_shifts(precision: int, j: int) -> tuple[int, int]:
+    """Right shifts that bring character ``j``'s x and y chunks to the low bits."""
+    nx, ny = axis_bits(precision)
+    xb, yb = _char_bits(j)
+    x_before = (5 * j + 1) // 2
+    y_before = (5 * j) // 2
+    return nx - x_before - xb, ny - y_before - yb
 
 
 def axis_bits(precision: int) -> tuple[int, int]:
@@ -74,30 +101,21 @@ def _axis_index(value: Column, span: float, bits: int) -> Column:
     return F.least(idx, F.lit((1 << bits) - 1)).cast("long")
 
 
-def _spread(v: Column) -> Column:
-    for shift, mask in _SPREAD:
-        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
-    return v
-
-
-def _compact(v: Column) -> Column:
-    v = v.bitwiseAND(F.lit(0x5555555555555555))
-    for shift, mask in _COMPACT:
-        v = F.shiftright(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
-    return v
-
+def _encode(x: Column, y: Column, precision: int) -> Column:
+    """Geohash text of grid indices (x, y) with ``axis_bits(precision)`` bits each.
 
-def _interleave(x: Column, y: Column, total_bits: int) -> Column:
-    # Longitude takes the most significant bit: for an even bit count it sits
-    # on the odd positions, for an odd count on the even ones.
-    if total_bits % 2 == 0:
-        return F.shiftleft(_spread(x), 1).bitwiseOR(_spread(y))
-    return _spread(x).bitwiseOR(F.shiftleft(_spread(y), 1))
-
-
-def _code_to_text(code: Column, precision: int) -> Column:
-    text = F.lpad(F.conv(code.cast("string"), 10, 32), precision, "0")
-    return F.translate(text, _CONV32_ALPHABET, GEOHASH_ALPHABET)
+    Each character is looked up from its own x and y chunks, so x and y appear
+    once per character and the expression grows linearly with the precision.
+    """
+    chars = []
+    for j in range(precision):
+        xb, yb = _char_bits(j)
+        sx, sy = _chunk_shifts(precision, j)
+        xc = F.shiftright(x, sx).bitwiseAND(F.lit((1 << xb) - 1))
+        yc = F.shiftright(y, sy).bitwiseAND(F.lit((1 << yb) - 1))
+        idx = xc * F.lit(1 << yb) + yc + F.lit(1)
+        chars.append(F.substr(F.lit(_char_table(j)), idx.cast("int"), F.lit(1)))
+    return F.concat(*chars)
 
 
 def geohash(lat: Column | str, lng: Column | str, precision: int = 4) -> Column:
@@ -105,38 +123,40 @@ def geohash(lat: Column | str, lng: Column | str, precision: int = 4) -> Column:
     _check_precision(precision)
     lat = F.col(lat) if isinstance(lat, str) else lat
     lng = F.col(lng) if isinstance(lng, str) else lng
-    x = _axis_index(lng, 360.0, _AXIS_BITS)
-    y = _axis_index(lat, 180.0, _AXIS_BITS)
-    code = _interleave(x, y, 2 * _AXIS_BITS)
-    full = _code_to_text(code, MAX_PRECISION)
-    return F.when(valid_point(lat, lng), F.substring(full, 1, precision))
+    nx, ny = axis_bits(precision)
+    x = _axis_index(lng, 360.0, nx)
+    y = _axis_index(lat, 180.0, ny)
+    return F.when(valid_point(lat, lng), _encode(x, y, precision))
 
 
-def cell_code(cell: Column | str) -> Column:
-    """The integer code of a geohash: its 5 bits per character as one number."""
-    cell = F.col(cell) if isinstance(cell, str) else cell
-    return F.conv(F.translate(cell, GEOHASH_ALPHABET, _CONV32_ALPHABET), 32, 10).cast("long")
+def _decode_axis(cell: Column, precision: int, axis: int) -> Column:
+    total = None
+    for j in range(precision):
+        xb, yb = _char_bits(j)
+        sx, sy = _chunk_shifts(precision, j)
+        ch = F.substr(cell, F.lit(j + 1), F.lit(1))
+        digit = F.translate(ch, GEOHASH_ALPHABET, _chunk_digits(j, axis)).cast("long")
+        part = F.shiftleft(digit, sx if axis == 0 else sy)
+        total = part if total is None else total.bitwiseOR(part)
+    return total
 
 
 def cell_column(cell: Column | str, precision: int = 4) -> Column:
     """Column index x (0 to 2^lng_bits - 1) of a geohash of the given length, west to east."""
-    lng_bits, _ = axis_bits(precision)
-    code = cell_code(cell)
-    total = 5 * precision
-    return _compact(F.shiftright(code, 1) if total % 2 == 0 else code)
+    cell = F.col(cell) if isinstance(cell, str) else cell
+    return _decode_axis(cell, precision, 0)
 
 
 def cell_row(cell: Column | str, precision: int = 4) -> Column:
     """Row index y (0 to 2^lat_bits - 1) of a geohash of the given length, south to north."""
-    code = cell_code(cell)
-    total = 5 * precision
-    return _compact(code if total % 2 == 0 else F.shiftright(code, 1))
+    cell = F.col(cell) if isinstance(cell, str) else cell
+    return _decode_axis(cell, precision, 1)
 
 
 def cell_from_xy(x: Column, y: Column, precision: int = 4) -> Column:
     """Geohash text of grid cell (x, y) at the given precision."""
     _check_precision(precision)
-    return _code_to_text(_interleave(x.cast("long"), y.cast("long"), 5 * precision), precision)
+    return _encode(x.cast("long"), y.cast("long"), precision)
 
 
 def cell_spans(precision: int = 4) -> tuple[float, float]:

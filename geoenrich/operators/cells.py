@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoenrich.functions.geohash import geohash
@@ -33,26 +33,17 @@ def parse_iso_date(text: F.Column | str) -> F.Column:
 def dedup_per_cell_day(tagged: DataFrame, cell: str = "Weather_Geohash") -> DataFrame:
     """Keep one whole reading per (wthr_date, cell); nulls in either group together.
 
-    The kept row is the smallest by (lat, lng, avg_tmpr_C, avg_tmpr_f, year,
-    month, day), so reruns and any input partitioning keep the same row.  The
-    aggregation combines partially before its shuffle, so a station that sends
-    a tenth of all rows is reduced on the map side and does not skew a reducer.
+    The kept row is the first by (lat, lng, avg_tmpr_C, avg_tmpr_f, year,
+    month, day), ascending with nulls first, so reruns and any input
+    partitioning keep the same row.  ``row_number() == 1`` is planned as a
+    window group limit on both sides of the shuffle, so each task forwards at
+    most one row per group and a station that sends a tenth of all rows does
+    not skew a reducer.
     """
-    row = F.struct(
-        "lat", "lng", "avg_tmpr_C", "avg_tmpr_f", "year", "month", "day"
-    )
-    kept = tagged.groupBy("wthr_date", cell).agg(F.min(row).alias("r"))
-    return kept.select(
-        F.col("r.lng").alias("lng"),
-        F.col("r.lat").alias("lat"),
-        F.col("r.avg_tmpr_f").alias("avg_tmpr_f"),
-        F.col("r.avg_tmpr_C").alias("avg_tmpr_C"),
-        "wthr_date",
-        F.col("r.year").alias("year"),
-        F.col("r.month").alias("month"),
-        F.col("r.day").alias("day"),
-        F.col(cell).alias("geohash"),
-    )
+    order = [F.col(c).asc_nulls_first() for c in ("lat", "lng", "avg_tmpr_C", "avg_tmpr_f", "year", "month", "day")]
+    w = Window.partitionBy("wthr_date", cell).orderBy(*order)
+    kept = tagged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return kept.select(*WEATHER_COLUMNS, F.col(cell).alias("geohash"))
 
 
 def clean_readings(weather: DataFrame, precision: int = 4) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,10 +59,14 @@ def job_path(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the shared checkpoint folder and cut its lineage.
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    A lost executor then costs a re-read of the checkpoint, not a recompute of
-    everything upstream.
+    This cuts the lineage: a lost executor costs a re-read of the table, not a
+    recompute of everything upstream.  Unlike ``DataFrame.checkpoint`` the plan
+    runs once (no second pass to write the checkpoint), and the read-back gives
+    the planner exact sizes for its join choices.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "materialized", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
