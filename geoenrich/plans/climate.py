@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geoenrich.functions import sqltext
 from geoenrich.operators.cells import cell_day_average, clean_readings, dated_cell_days
 from geoenrich.plans.enrichment import weather
 from geoenrich.sources.readers import WEATHER_COLUMNS
@@ -241,3 +242,68 @@ def seasonal_temperature_model(spark: SparkSession, tables_dir: str, anomaly_sig
         F.col("avg_tmpr_C").isNull().alias("filled"),
         F.coalesce(F.abs(F.col("residual_C")) > F.lit(anomaly_sigmas) * F.col("sigma_C"), F.lit(False)).alias("anomaly"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over views of the input tables.
+EXTREMES_SQL = f"""WITH {sqltext.CELL_DAYS},
+d AS (SELECT * FROM cell_days WHERE avg_tmpr_C IS NOT NULL)
+SELECT geohash, count(*) AS days,
+       arg_min(wthr_date, (-avg_tmpr_C, wthr_date)) AS hottest_date, max(avg_tmpr_C) AS max_C,
+       arg_min(wthr_date, (avg_tmpr_C, wthr_date)) AS coldest_date, min(avg_tmpr_C) AS min_C
+FROM d GROUP BY geohash"""
+
+ROLLING_7D_SQL = f"""WITH {sqltext.DATED_CELL_DAYS}
+SELECT a.geohash, a.wthr_date,
+       CAST(count(b.avg_tmpr_C) AS INTEGER) AS days7, avg(b.avg_tmpr_C) AS avg7_C
+FROM dated_cell_days a JOIN dated_cell_days b
+  ON a.geohash = b.geohash AND b.day_date BETWEEN a.day_date - 6 AND a.day_date
+GROUP BY a.geohash, a.wthr_date"""
+
+DAY_OVER_DAY_SQL = f"""WITH {sqltext.DATED_CELL_DAYS},
+d AS (SELECT * FROM dated_cell_days WHERE avg_tmpr_C IS NOT NULL)
+SELECT a.geohash, a.wthr_date, a.avg_tmpr_C, b.avg_tmpr_C AS previous_C, a.avg_tmpr_C - b.avg_tmpr_C AS delta_C
+FROM d a JOIN d b ON a.geohash = b.geohash AND b.day_date = a.day_date - 1"""
+
+COVERAGE_GAPS_SQL = f"""WITH {sqltext.DATED_CELL_DAYS},
+g AS (SELECT geohash, day_date,
+             datediff('day', day_date, lead(day_date) OVER (PARTITION BY geohash ORDER BY day_date)) - 1 AS gap
+      FROM dated_cell_days)
+SELECT geohash, min(day_date) AS first_date, max(day_date) AS last_date,
+       CAST(count(DISTINCT day_date) AS INTEGER) AS days_with_data,
+       CAST(datediff('day', min(day_date), max(day_date)) + 1 - count(DISTINCT day_date) AS INTEGER) AS missing_days,
+       CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap
+FROM g GROUP BY geohash"""
+
+GAP_FILL_SQL = f"""WITH {sqltext.DATED_CELL_DAYS},
+o AS (SELECT geohash, day_date, avg_tmpr_C FROM dated_cell_days WHERE avg_tmpr_C IS NOT NULL),
+span AS (SELECT geohash, min(day_date) AS f, max(day_date) AS l FROM o GROUP BY geohash),
+days AS (SELECT geohash, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS day_date FROM span)
+SELECT d.geohash, d.day_date,
+  coalesce(o.avg_tmpr_C,
+    (SELECT a.avg_tmpr_C FROM o a WHERE a.geohash = d.geohash AND a.day_date < d.day_date ORDER BY a.day_date DESC LIMIT 1)
+    + ((SELECT b.avg_tmpr_C FROM o b WHERE b.geohash = d.geohash AND b.day_date > d.day_date ORDER BY b.day_date LIMIT 1)
+       - (SELECT a.avg_tmpr_C FROM o a WHERE a.geohash = d.geohash AND a.day_date < d.day_date ORDER BY a.day_date DESC LIMIT 1))
+    * datediff('day', (SELECT max(a.day_date) FROM o a WHERE a.geohash = d.geohash AND a.day_date < d.day_date), d.day_date)
+    / datediff('day', (SELECT max(a.day_date) FROM o a WHERE a.geohash = d.geohash AND a.day_date < d.day_date),
+                      (SELECT min(b.day_date) FROM o b WHERE b.geohash = d.geohash AND b.day_date > d.day_date))
+  ) AS avg_tmpr_C,
+  o.avg_tmpr_C IS NULL AS filled
+FROM days d LEFT JOIN o ON d.geohash = o.geohash AND d.day_date = o.day_date"""
+
+OUTLIERS_SQL = f"""WITH {sqltext.CLEAN_READINGS},
+c AS (SELECT * FROM clean_readings WHERE avg_tmpr_C IS NOT NULL),
+m AS (SELECT wthr_date, geohash, median(avg_tmpr_C) AS median_C FROM c GROUP BY ALL HAVING count(*) >= 3)
+SELECT c.lng, c.lat, c.avg_tmpr_f, c.avg_tmpr_C, c.wthr_date, c.year, c.month, c.day, c.geohash, m.median_C
+FROM c JOIN m ON c.wthr_date = m.wthr_date AND c.geohash = m.geohash
+WHERE abs(c.avg_tmpr_C - m.median_C) > 10"""
+
+HOTTEST_CELLS_SQL = f"""WITH {sqltext.CELL_DAYS}
+SELECT wthr_date, CAST(rank AS INTEGER) AS rank, geohash, avg_tmpr_C, readings FROM (
+  SELECT *, row_number() OVER (PARTITION BY wthr_date ORDER BY avg_tmpr_C DESC, geohash ASC) AS rank
+  FROM cell_days WHERE avg_tmpr_C IS NOT NULL) t WHERE rank <= 10"""
+
+PREFIX_ROLLUP_SQL = f"""WITH {sqltext.CLEAN_READINGS}
+SELECT CAST(L AS INTEGER) AS prefix_length, substr(geohash, 1, L) AS prefix, count(*) AS readings,
+       count(DISTINCT geohash) AS cells, avg(avg_tmpr_C) AS avg_tmpr_C
+FROM clean_readings, (VALUES (1), (2), (3)) AS lengths(L)
+GROUP BY 1, 2"""

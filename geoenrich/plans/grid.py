@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoenrich.functions import sqltext
 from geoenrich.functions.geohash import MAX_PRECISION, cell_bounds, cell_column, cell_from_xy, cell_row, geohash
 from geoenrich.functions.coords import is_usable_point
 from geoenrich.operators.components import connected_components
@@ -146,3 +147,50 @@ def adaptive_cell_precision(spark: SparkSession, tables_dir: str, max_hotels: in
     return out.select(
         "Id", "Latitude", "Longitude", F.col("precision").cast("int"), "cell", F.col("cell_hotels").cast("long")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over views of the input tables.
+_OCCUPIED = f"""{sqltext.TAGGED_HOTELS}, {sqltext.TAGGED_WEATHER},
+occupied AS (
+  SELECT Weather_Geohash AS geohash FROM tagged_weather WHERE Weather_Geohash IS NOT NULL
+  UNION SELECT Hotel_Geohash FROM tagged_hotels WHERE Hotel_Geohash IS NOT NULL)"""
+
+_X, _Y = sqltext.cell_xy_sql("geohash")
+
+CELL_BOUNDS_SQL = f"""WITH {_OCCUPIED}
+SELECT geohash, -90 + {_Y} * 0.17578125 AS lat_min, -90 + ({_Y} + 1) * 0.17578125 AS lat_max,
+       -180 + {_X} * 0.3515625 AS lng_min, -180 + ({_X} + 1) * 0.3515625 AS lng_max,
+       -90 + ({_Y} + 0.5) * 0.17578125 AS lat_center, -180 + ({_X} + 0.5) * 0.3515625 AS lng_center
+FROM occupied"""
+
+NEIGHBOR_CELLS_SQL = f"""WITH {_OCCUPIED},
+xy AS (SELECT geohash, {_X} AS x, {_Y} AS y FROM occupied),
+dirs AS (SELECT * FROM (VALUES ('n', 0, 1), ('ne', 1, 1), ('e', 1, 0), ('se', 1, -1),
+                               ('s', 0, -1), ('sw', -1, -1), ('w', -1, 0), ('nw', -1, 1)) d(direction, dx, dy))
+SELECT geohash, direction, {sqltext.cell_from_xy_sql('((x + dx + 1024) % 1024)', '(y + dy)')} AS neighbor
+FROM xy, dirs WHERE y + dy BETWEEN 0 AND 1023"""
+
+NEAREST_RING_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, {sqltext.TAGGED_WEATHER},
+hc AS (SELECT Hotel_Geohash AS cell, count(*) AS hotel_rows FROM tagged_hotels WHERE Hotel_Geohash IS NOT NULL GROUP BY 1),
+lonely AS (SELECT DISTINCT Weather_Geohash AS geohash FROM tagged_weather
+           WHERE Weather_Geohash IS NOT NULL AND Weather_Geohash NOT IN (SELECT cell FROM hc)),
+lx AS (SELECT geohash, {_X} AS x, {_Y} AS y FROM lonely),
+hx AS (SELECT cell, hotel_rows, {sqltext.cell_xy_sql('cell')[0]} AS x, {sqltext.cell_xy_sql('cell')[1]} AS y FROM hc),
+pairs AS (
+  SELECT l.geohash, h.cell, h.hotel_rows,
+         greatest(least(abs(l.x - h.x), 1024 - abs(l.x - h.x)), abs(l.y - h.y)) AS ring
+  FROM lx l JOIN hx h ON abs(l.y - h.y) <= 8 AND least(abs(l.x - h.x), 1024 - abs(l.x - h.x)) <= 8),
+best AS (SELECT geohash, arg_min((ring, cell, hotel_rows), (ring, cell)) AS b FROM pairs GROUP BY geohash)
+SELECT l.geohash, CAST(b.b[1] AS INTEGER) AS ring, b.b[2] AS nearest_cell, CAST(b.b[3] AS BIGINT) AS hotel_rows
+FROM lonely l LEFT JOIN best b ON l.geohash = b.geohash"""
+
+ADAPTIVE_PRECISION_SQL = f"""WITH {sqltext.REPAIRED_HOTELS},
+h AS (SELECT DISTINCT Id, Latitude, Longitude FROM repaired_hotels
+      WHERE Id IS NOT NULL AND Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180),
+g AS (SELECT *, {sqltext.geohash_sql('Latitude', 'Longitude', 12)} AS gh FROM h),
+levels AS (SELECT g.*, p, substr(gh, 1, p) AS cell FROM g, range(1, 13) r(p)),
+counts AS (SELECT p, cell, count(*) AS n FROM levels GROUP BY 1, 2),
+lv AS (SELECT l.Id, l.Latitude, l.Longitude, l.p, l.cell, c.n FROM levels l JOIN counts c ON l.p = c.p AND l.cell = c.cell),
+pick AS (SELECT Id, Latitude, Longitude, coalesce(min(CASE WHEN n <= 64 THEN p END), 12) AS precision FROM lv GROUP BY 1, 2, 3)
+SELECT k.Id, k.Latitude, k.Longitude, CAST(k.precision AS INTEGER) AS precision, lv.cell, lv.n AS cell_hotels
+FROM pick k JOIN lv ON k.Id = lv.Id AND k.Latitude = lv.Latitude AND k.Longitude = lv.Longitude AND k.precision = lv.p"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoenrich.functions import sqltext
 from geoenrich.functions.coords import haversine_km, is_usable_point
 from geoenrich.functions.text import address_query
 from geoenrich.operators.geocode import answer_points, needs_geocoding
@@ -223,3 +224,111 @@ def hotels_within_radius(
     return h.select("Id", "Name", "Latitude", "Longitude", d.alias("distance_km")).where(
         F.col("distance_km") <= radius_km
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over views of the input tables.
+PARSED_HOTELS_SQL = f"WITH {sqltext.PARSED_HOTELS} SELECT * FROM parsed_hotels"
+
+HOTELS_AS_TEXT_SQL = """SELECT CAST(Id AS VARCHAR) AS Id, Name, Country, City, Address, Latitude, Longitude FROM hotels"""
+
+HOTELS_NEEDING_GEOCODING_SQL = f"""WITH {sqltext.PARSED_HOTELS}
+SELECT * FROM parsed_hotels WHERE Latitude IS NULL OR Longitude IS NULL"""
+
+ADDRESS_QUERIES_SQL = f"""WITH {sqltext.PARSED_HOTELS}
+SELECT Id, Address, City, Country, Address || ', ' || City || ', ' || Country AS query FROM parsed_hotels"""
+
+ID_CONFLICTS_SQL = """SELECT Id, sum(copies) AS rows, count(*) AS versions FROM (
+  SELECT Id, Name, Country, City, Address, Latitude, Longitude, count(*) AS copies
+  FROM hotels WHERE Id IS NOT NULL GROUP BY ALL) v
+GROUP BY Id HAVING count(*) > 1"""
+
+ADDRESS_GROUPS_SQL = f"""SELECT address_key, city_key, country_key, list_sort(list(DISTINCT Id)) AS ids,
+       CAST(count(DISTINCT Id) AS BIGINT) AS id_count
+FROM (SELECT {sqltext.place_key_sql('Address')} AS address_key, {sqltext.place_key_sql('City')} AS city_key,
+             {sqltext.place_key_sql('Country')} AS country_key, Id
+      FROM hotels WHERE Id IS NOT NULL AND Address IS NOT NULL AND City IS NOT NULL AND Country IS NOT NULL) k
+GROUP BY ALL HAVING count(DISTINCT Id) >= 2"""
+
+PATCHED_HOTELS_SQL = f"""WITH {sqltext.PARSED_HOTELS},
+clean AS (
+  SELECT rawDfId, min(rawDfLatitude) AS lat, min(rawDfLongitude) AS lng FROM (
+    SELECT DISTINCT rawDfId, rawDfLatitude, rawDfLongitude FROM coordinate_patches WHERE rawDfId IS NOT NULL) d
+  GROUP BY rawDfId HAVING count(*) = 1)
+SELECT h.Id, h.Name, h.Country, h.City, h.Address,
+       coalesce(h.Latitude, c.lat) AS Latitude, coalesce(h.Longitude, c.lng) AS Longitude
+FROM parsed_hotels h LEFT JOIN clean c ON h.Id = c.rawDfId"""
+
+PATCH_AUDIT_SQL = """WITH p AS (
+  SELECT rawDfId, rawDfLatitude, rawDfLongitude, count(*) AS n FROM coordinate_patches
+  WHERE rawDfId IS NOT NULL GROUP BY ALL),
+per_id AS (
+  SELECT rawDfId, sum(n) AS patch_rows, count(*) AS distinct_points,
+         sum(CASE WHEN rawDfLatitude IS NULL OR rawDfLongitude IS NULL THEN n ELSE 0 END) AS null_coordinates
+  FROM p GROUP BY rawDfId),
+h AS (SELECT Id, count(*) AS hotel_rows FROM hotels WHERE Id IS NOT NULL GROUP BY Id)
+SELECT rawDfId, CAST(patch_rows AS BIGINT) AS patch_rows, CAST(distinct_points AS BIGINT) AS distinct_points,
+       CAST(coalesce(hotel_rows, 0) AS BIGINT) AS hotel_rows, CAST(null_coordinates AS BIGINT) AS null_coordinates,
+       CASE WHEN coalesce(hotel_rows, 0) = 0 THEN 'orphan' WHEN distinct_points > 1 THEN 'conflict' ELSE 'ok' END AS status
+FROM per_id LEFT JOIN h ON per_id.rawDfId = h.Id"""
+
+UNRESOLVED_COUNTS_SQL = f"""WITH {sqltext.REPAIRED_HOTELS},
+inc AS (SELECT *, Address || ', ' || City || ', ' || Country AS query FROM parsed_hotels
+        WHERE Latitude IS NULL OR Longitude IS NULL)
+SELECT (SELECT count(*) FROM inc) AS incomplete_rows,
+       (SELECT count(*) FROM repaired_hotels WHERE Latitude IS NULL OR Longitude IS NULL) AS unresolved_rows,
+       (SELECT count(DISTINCT query) FROM inc WHERE query IS NOT NULL
+          AND query NOT IN (SELECT query FROM geocode_responses WHERE result_rank = 0 AND query IS NOT NULL))
+         AS unanswered_queries,
+       (SELECT count(*) FROM inc WHERE query IS NULL) AS null_query_rows"""
+
+CITY_COUNTS_SQL = f"""WITH {sqltext.PARSED_HOTELS}, {sqltext.BEST_ANSWERS},
+flags AS (
+  SELECT h.Id, h.Country, h.City,
+         (h.Latitude IS NULL OR h.Longitude IS NULL) AS incomplete,
+         (coalesce(h.Latitude, b.answer_lat) IS NULL OR coalesce(h.Longitude, b.answer_lng) IS NULL) AS unresolved
+  FROM parsed_hotels h LEFT JOIN best_answers b
+    ON h.Id IS NOT NULL AND (h.Latitude IS NULL OR h.Longitude IS NULL)
+   AND b.query = h.Address || ', ' || h.City || ', ' || h.Country)
+SELECT {sqltext.country_key_sql('Country')} AS country_key, {sqltext.place_key_sql('City')} AS city_key,
+       count(DISTINCT Id) AS hotel_ids, count(*) AS rows,
+       CAST(sum(CASE WHEN incomplete THEN 1 ELSE 0 END) AS BIGINT) AS incomplete_rows,
+       CAST(sum(CASE WHEN unresolved THEN 1 ELSE 0 END) AS BIGINT) AS unresolved_rows
+FROM flags GROUP BY 1, 2"""
+
+COORDINATE_SOURCES_SQL = f"""WITH {sqltext.PARSED_HOTELS}, {sqltext.BEST_ANSWERS},
+s AS (
+  SELECT h.Id,
+         CASE WHEN h.Latitude IS NOT NULL THEN 'input' WHEN b.answer_lat IS NOT NULL THEN 'geocoder' ELSE 'none' END AS lat_source,
+         CASE WHEN h.Longitude IS NOT NULL THEN 'input' WHEN b.answer_lng IS NOT NULL THEN 'geocoder' ELSE 'none' END AS lng_source
+  FROM parsed_hotels h LEFT JOIN best_answers b
+    ON h.Id IS NOT NULL AND (h.Latitude IS NULL OR h.Longitude IS NULL)
+   AND b.query = h.Address || ', ' || h.City || ', ' || h.Country)
+SELECT Id, lat_source, lng_source,
+       (lat_source = 'input' AND lng_source = 'geocoder') OR (lat_source = 'geocoder' AND lng_source = 'input') AS mixed
+FROM s"""
+
+QUARANTINED_HOTELS_SQL = f"""WITH {sqltext.PARSED_HOTELS},
+conflicts AS ({ID_CONFLICTS_SQL})
+SELECT h.*, CASE
+  WHEN h.Id IS NULL THEN 'null_id'
+  WHEN h.Id IN (SELECT Id FROM conflicts) THEN 'id_conflict'
+  WHEN isnan(h.Latitude) OR isnan(h.Longitude) OR NOT (h.Latitude BETWEEN -90 AND 90)
+       OR NOT (h.Longitude BETWEEN -180 AND 180) OR (h.Latitude = 0 AND h.Longitude = 0) THEN 'bad_point'
+  END AS reason
+FROM parsed_hotels h"""
+
+HOTEL_LOOKUP_SQL = f"""WITH {sqltext.REPAIRED_HOTELS}
+SELECT Id, Latitude, Longitude FROM repaired_hotels
+WHERE Id = (SELECT min(Id) FROM parsed_hotels WHERE Latitude IS NULL OR Longitude IS NULL)"""
+
+HOTELS_IN_DEFAULT_BOX_SQL = f"""WITH {sqltext.REPAIRED_HOTELS}
+SELECT * FROM repaired_hotels
+WHERE Latitude BETWEEN 46.3 AND 49.1 AND Longitude BETWEEN 9.5 AND 17.2
+  AND NOT isnan(Latitude) AND NOT isnan(Longitude)"""
+
+HOTELS_NEAR_DEFAULT_POINT_SQL = f"""WITH {sqltext.REPAIRED_HOTELS},
+d AS (SELECT Id, Name, Latitude, Longitude,
+             {sqltext.haversine_sql('Latitude', 'Longitude', '48.081', '15.994')} AS distance_km
+      FROM repaired_hotels
+      WHERE Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180)
+SELECT * FROM d WHERE distance_km <= 50.0"""

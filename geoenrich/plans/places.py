@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geoenrich.functions import sqltext
 from geoenrich.functions.coords import EARTH_RADIUS_KM, haversine_km, is_usable_point, km_to_lat_degrees
 from geoenrich.functions.geohash import cell_column, cell_from_xy, cell_row
 from geoenrich.operators.cells import clean_readings, dated_cell_days
@@ -360,3 +361,93 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         out = one if out is None else out.unionByName(one)
     return out
+
+
+# Reference SQL (DuckDB) for the jobs above, over views of the input tables.
+_COUNTRY_CELLS = f"""country_cells AS (
+  SELECT DISTINCT {sqltext.country_key_sql('Country')} AS country_key, Hotel_Geohash AS geohash FROM tagged_hotels
+  WHERE {sqltext.country_key_sql('Country')} IS NOT NULL AND Hotel_Geohash IS NOT NULL)"""
+
+COUNTRY_DAILY_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, {sqltext.CELL_DAYS}, {_COUNTRY_CELLS}
+SELECT c.country_key, d.wthr_date, count(*) AS cells, avg(d.avg_tmpr_C) AS avg_tmpr_C
+FROM cell_days d JOIN country_cells c ON d.geohash = c.geohash GROUP BY 1, 2"""
+
+CITY_MONTHLY_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, {sqltext.DATED_CELL_DAYS},
+city_cells AS (
+  SELECT DISTINCT {sqltext.country_key_sql('Country')} AS country_key, {sqltext.place_key_sql('City')} AS city_key,
+         Hotel_Geohash AS geohash FROM tagged_hotels WHERE Hotel_Geohash IS NOT NULL)
+SELECT c.country_key, c.city_key, CAST(year(d.day_date) AS INTEGER) AS year, CAST(month(d.day_date) AS INTEGER) AS month,
+       count(*) AS cell_days, avg(d.avg_tmpr_C) AS avg_tmpr_C
+FROM dated_cell_days d JOIN city_cells c ON d.geohash = c.geohash
+WHERE c.country_key IS NOT NULL AND c.city_key IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
+
+HOTEL_DAILY_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, {sqltext.CELL_DAYS},
+h AS (SELECT DISTINCT Id, Hotel_Geohash FROM tagged_hotels WHERE Id IS NOT NULL AND Hotel_Geohash IS NOT NULL)
+SELECT h.Id, d.geohash, d.wthr_date, d.readings, d.avg_tmpr_C
+FROM h JOIN cell_days d ON h.Hotel_Geohash = d.geohash"""
+
+HOTELS_PER_CELL_SQL = f"""WITH {sqltext.TAGGED_HOTELS}
+SELECT Hotel_Geohash AS geohash, count(*) AS hotel_rows, count(DISTINCT Id) AS distinct_ids,
+       count(*) / (SELECT count(*) FROM tagged_hotels) AS share
+FROM tagged_hotels GROUP BY 1"""
+
+CELLS_WITHOUT_HOTELS_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, {sqltext.TAGGED_WEATHER}
+SELECT Weather_Geohash AS geohash, count(*) AS readings, count(DISTINCT wthr_date) AS days
+FROM tagged_weather
+WHERE Weather_Geohash IS NOT NULL
+  AND Weather_Geohash NOT IN (SELECT Hotel_Geohash FROM tagged_hotels WHERE Hotel_Geohash IS NOT NULL)
+GROUP BY 1"""
+
+HOTELS_WITHOUT_WEATHER_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, {sqltext.TAGGED_WEATHER}
+SELECT DISTINCT *, CASE WHEN Hotel_Geohash IS NULL THEN 'no_cell' ELSE 'no_weather' END AS reason
+FROM tagged_hotels
+WHERE Hotel_Geohash IS NULL
+   OR Hotel_Geohash NOT IN (SELECT Weather_Geohash FROM tagged_weather WHERE Weather_Geohash IS NOT NULL)"""
+
+ROWS_PER_GEOHASH_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, {sqltext.KEPT_READINGS}
+SELECT k.geohash, count(*) AS row_count
+FROM kept_readings k LEFT JOIN tagged_hotels h ON k.geohash = h.Hotel_Geohash GROUP BY 1"""
+
+ROW_COUNT_CHECK_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, {sqltext.KEPT_READINGS},
+hc AS (SELECT Hotel_Geohash AS geohash, count(*) AS h FROM tagged_hotels WHERE Hotel_Geohash IS NOT NULL GROUP BY 1),
+k AS (SELECT k.geohash, coalesce(hc.h, 0) AS h FROM kept_readings k LEFT JOIN hc ON k.geohash = hc.geohash),
+o AS (SELECT count(*) AS n FROM kept_readings k LEFT JOIN tagged_hotels t ON k.geohash = t.Hotel_Geohash)
+SELECT count(*) AS kept_readings, CAST(sum(greatest(h, 1)) AS BIGINT) AS expected_rows,
+       (SELECT n FROM o) AS output_rows, CAST(sum(CASE WHEN h = 0 THEN 1 ELSE 0 END) AS BIGINT) AS rows_without_hotel,
+       (SELECT n FROM o) = sum(greatest(h, 1)) AS ok
+FROM k"""
+
+HOT_CELLS_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, {sqltext.KEPT_READINGS},
+out AS (SELECT k.geohash FROM kept_readings k LEFT JOIN tagged_hotels h ON k.geohash = h.Hotel_Geohash),
+per AS (SELECT geohash, count(*) AS row_count FROM out GROUP BY 1),
+hc AS (SELECT Hotel_Geohash AS geohash, count(*) AS hotel_rows FROM tagged_hotels GROUP BY 1),
+days AS (SELECT geohash, count(*) AS days FROM kept_readings GROUP BY 1)
+SELECT CAST(rank AS INTEGER) AS rank, geohash, row_count, hotel_rows, days, share FROM (
+  SELECT row_number() OVER (ORDER BY p.row_count DESC, p.geohash ASC) AS rank, p.geohash, p.row_count,
+         coalesce(hc.hotel_rows, 0) AS hotel_rows, d.days, p.row_count / (SELECT count(*) FROM out) AS share
+  FROM per p LEFT JOIN hc ON p.geohash = hc.geohash JOIN days d ON p.geohash = d.geohash
+  WHERE p.geohash IS NOT NULL) t
+WHERE rank <= 20"""
+
+TABLE_ROW_COUNTS_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, {sqltext.KEPT_READINGS}
+SELECT 'hotels' AS table_name, count(*) AS row_count FROM hotels
+UNION ALL SELECT 'weather', count(*) FROM weather
+UNION ALL SELECT 'geocode_responses', count(*) FROM geocode_responses
+UNION ALL SELECT 'coordinate_patches', count(*) FROM coordinate_patches
+UNION ALL SELECT 'enriched', count(*) FROM kept_readings k LEFT JOIN tagged_hotels h ON k.geohash = h.Hotel_Geohash"""
+
+NEIGHBOR_WEATHER_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, {sqltext.CLEAN_READINGS},
+h AS (SELECT DISTINCT Id, Hotel_Geohash FROM tagged_hotels WHERE Id IS NOT NULL AND Hotel_Geohash IS NOT NULL),
+centers AS (SELECT DISTINCT Hotel_Geohash AS center FROM h),
+cx AS (SELECT center, {sqltext.cell_xy_sql('center')[0]} AS x, {sqltext.cell_xy_sql('center')[1]} AS y FROM centers),
+block AS (
+  SELECT center, {sqltext.cell_from_xy_sql('((x + dx + 1024) % 1024)', '(y + dy)')} AS cell
+  FROM cx, (VALUES (-1), (0), (1)) a(dx), (VALUES (-1), (0), (1)) b(dy)
+  WHERE y + dy BETWEEN 0 AND 1023),
+per AS (SELECT b.center, c.wthr_date, count(*) AS readings, count(DISTINCT c.geohash) AS cells_with_data,
+               avg(c.avg_tmpr_C) AS avg_tmpr_C
+        FROM block b JOIN clean_readings c ON c.geohash = b.cell GROUP BY 1, 2)
+SELECT h.Id, h.Hotel_Geohash AS geohash, p.wthr_date, p.readings, CAST(p.cells_with_data AS INTEGER) AS cells_with_data,
+       p.avg_tmpr_C
+FROM h JOIN per p ON h.Hotel_Geohash = p.center"""

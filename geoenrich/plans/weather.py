@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geoenrich.functions import sqltext
 from geoenrich.functions.geohash import geohash
 from geoenrich.operators.cells import cell_day_average, clean_readings, tag_weather
 from geoenrich.operators.weather_checks import date_mismatches, quarantine_weather, unit_mismatches
@@ -168,3 +169,56 @@ def sample_readings_per_day(
     w = weather(spark, tables_dir)
     u = F.pmod(F.xxhash64(F.lit(seed), *WEATHER_COLUMNS), F.lit(1_000_003)) / F.lit(1_000_003.0)
     return w.where(u < F.lit(fraction)).withColumn("sample_fraction", F.lit(fraction))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views of the input tables.
+WEATHER_SQL = "SELECT lng, lat, avg_tmpr_f, avg_tmpr_C, wthr_date, year, month, day FROM weather"
+
+WEATHER_BY_DAY_SQL = "SELECT lng, lat, avg_tmpr_f, avg_tmpr_C, wthr_date, year, month, day FROM weather"
+
+DISTINCT_READINGS_SQL = """SELECT lng, lat, avg_tmpr_f, avg_tmpr_C, wthr_date, year, month, day, count(*) AS copies
+FROM weather GROUP BY ALL"""
+
+CELL_DAY_AVERAGE_SQL = f"WITH {sqltext.CELL_DAYS} SELECT wthr_date, geohash, readings, avg_tmpr_C, avg_tmpr_f FROM cell_days"
+
+_DATE = sqltext.iso_date_sql("wthr_date")
+_DATE_PROBLEM = f"""CASE WHEN {_DATE} IS NULL THEN 'bad_date'
+  WHEN year IS NULL OR month IS NULL OR day IS NULL THEN 'null_parts'
+  WHEN year(({_DATE})) <> year OR month(({_DATE})) <> month OR day(({_DATE})) <> day THEN 'parts_differ' END"""
+
+QUARANTINED_READINGS_SQL = f"""SELECT lng, lat, avg_tmpr_f, avg_tmpr_C, wthr_date, year, month, day, CASE
+  WHEN ({_DATE_PROBLEM}) = 'bad_date' THEN 'bad_date'
+  WHEN ({_DATE_PROBLEM}) IS NOT NULL THEN 'date_parts'
+  WHEN NOT coalesce(lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180, false) THEN 'bad_point'
+  WHEN coalesce(avg_tmpr_f IS NULL OR avg_tmpr_C IS NULL OR avg_tmpr_f = -999.9 OR avg_tmpr_C = -999.9
+       OR abs(avg_tmpr_C - (avg_tmpr_f - 32.0) * 5.0 / 9.0) > 0.06, true) THEN 'bad_temperature'
+  END AS reason
+FROM weather"""
+
+UNIT_MISMATCH_SQL = """SELECT lng, lat, avg_tmpr_f, avg_tmpr_C, wthr_date, year, month, day,
+  (avg_tmpr_f - 32.0) * 5.0 / 9.0 AS expected_C,
+  CASE WHEN avg_tmpr_f = -999.9 OR avg_tmpr_C = -999.9 THEN 'fault_code'
+       WHEN avg_tmpr_C = avg_tmpr_f THEN 'same_value' ELSE 'other' END AS kind
+FROM weather
+WHERE avg_tmpr_f IS NOT NULL AND avg_tmpr_C IS NOT NULL AND NOT isnan(avg_tmpr_f) AND NOT isnan(avg_tmpr_C)
+  AND abs(avg_tmpr_C - (avg_tmpr_f - 32.0) * 5.0 / 9.0) > 0.06"""
+
+DATE_MISMATCH_SQL = f"""SELECT * FROM (
+  SELECT lng, lat, avg_tmpr_f, avg_tmpr_C, wthr_date, year, month, day, {_DATE_PROBLEM} AS problem FROM weather) t
+WHERE problem IS NOT NULL"""
+
+PARTITION_STATS_SQL = f"""WITH {sqltext.TAGGED_WEATHER}
+SELECT year, month, day, count(*) AS rows, count(DISTINCT Weather_Geohash) AS distinct_cells,
+       CAST(sum(CASE WHEN Weather_Geohash IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_cell_rows,
+       count(DISTINCT wthr_date) AS dates
+FROM tagged_weather GROUP BY year, month, day"""
+
+UNIT_FIT_SQL = """WITH t AS (
+  SELECT DISTINCT * FROM weather
+  WHERE avg_tmpr_f IS NOT NULL AND avg_tmpr_C IS NOT NULL AND NOT isnan(avg_tmpr_f) AND NOT isnan(avg_tmpr_C)
+    AND avg_tmpr_f <> -999.9 AND avg_tmpr_C <> -999.9)
+SELECT regr_slope(avg_tmpr_C, avg_tmpr_f) AS slope, regr_intercept(avg_tmpr_C, avg_tmpr_f) AS intercept,
+       regr_r2(avg_tmpr_C, avg_tmpr_f) AS r2, count(*) AS rows FROM t"""
+
+POINT_CELLS_SQL = f"""SELECT lat, lng, 4 AS precision, {sqltext.geohash_sql('lat', 'lng')} AS geohash
+FROM (SELECT DISTINCT lat, lng FROM weather) p"""

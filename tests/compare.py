@@ -52,16 +52,29 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(r) for r in rel.fetchall()]
 
 
-def assert_same(df: DataFrame, con, sql: str, digits: int = 6, columns: list[str] | None = None) -> None:
-    """The Spark result and the reference query hold the same rows (floats rounded)."""
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df: DataFrame, con, sql: str, digits: int = 4, columns: list[str] | None = None) -> None:
+    """The Spark result and the reference query hold the same rows, floats equal to 1e-9.
+
+    Rows are sorted on a key with floats rounded to ``digits`` places and then
+    compared one by one with a relative tolerance.
+    """
     scols, srows = spark_rows(df if columns is None else df.select(*columns))
     dcols, drows = duck_rows(con, sql if columns is None else f"SELECT {', '.join(columns)} FROM ({sql}) q")
     assert [c.lower() for c in scols] == [c.lower() for c in dcols], (scols, dcols)
-    a, b = _rows(srows, digits), _rows(drows, digits)
-    if a != b:
-        missing = [r for r in b if r not in set(a)][:5]
-        extra = [r for r in a if r not in set(b)][:5]
-        raise AssertionError(
-            f"{len(a)} rows from Spark, {len(b)} from the reference; "
-            f"only in reference: {missing}; only in Spark: {extra}"
-        )
+    a = sorted(((_rows([r], digits)[0], _rows([r], 15)[0]) for r in srows), key=lambda p: _key(p[0]))
+    b = sorted(((_rows([r], digits)[0], _rows([r], 15)[0]) for r in drows), key=lambda p: _key(p[0]))
+    bad = [(x[1], y[1]) for x, y in zip(a, b) if not _close(x[1], y[1])]
+    if len(a) != len(b) or bad:
+        raise AssertionError(f"{len(a)} rows from Spark, {len(b)} from the reference; first differences: {bad[:3]}")
+
+
+def _key(row: tuple) -> tuple:
+    return tuple((x is None, str(x)) for x in row)
