@@ -26,9 +26,24 @@ from geoenrich.sources.workspace import checkpoint
 ENRICHED_COLUMNS = [*WEATHER_COLUMNS, "geohash", *HOTEL_COLUMNS]
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 DEFAULT_HOTELS_PER_TASK = 200_000
 
 
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Rows times the width Spark assumes for the schema (strings count 20 bytes, plus a row header)."""
+    width = 8 + sum(f.dataType.defaultSize() for f in df.schema.fields)
+    return rows * width
+
+
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Count ``df`` (cheap on a materialized table) and check it against both limits."""
+    if max_rows <= 0:
+        return False
+    n = df.count()
+    return n <= max_rows and estimated_bytes(df, n) <= max_bytes
+
+
 def hotel_cell_counts(hotels: DataFrame, cell: str) -> DataFrame:
     """Hotel rows per non-null cell as (_cell, _hotels); at most one row per grid cell."""
     return hotels.where(F.col(cell).isNotNull()).groupBy(F.col(cell).alias("_cell")).agg(
@@ -55,7 +70,7 @@ def join_by_cell(
         per_cell = checkpoint(per_cell)
     left_cols = [per_cell[c] for c in per_cell.columns]
     with_cell = hotels.where(F.col(cell).isNotNull())
-    if broadcast_rows > 0 and per_cell.count() <= broadcast_rows:
+    if fits_broadcast(per_cell, broadcast_rows):
         joined = with_cell.join(F.broadcast(per_cell), with_cell[cell] == per_cell[per_cell_key], "inner")
         return joined.select(*left_cols, *[with_cell[c] for c in hotels.columns])
 

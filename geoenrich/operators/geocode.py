@@ -98,3 +98,58 @@ def request_plan(hotels: DataFrame, responses: DataFrame) -> DataFrame:
     return plan.join(cached, "query", "left").select(
         "query", "hotel_rows", "distinct_ids", F.coalesce("cached", F.lit(False)).alias("cached")
     )
+
+
+def resolve_queries(
+    queries: DataFrame,
+    resolver,
+    retries: int = 3,
+    backoff_seconds: float = 1.0,
+) -> DataFrame:
+    """Ask a geocoding function for every distinct non-null query; rows shaped like the answer cache.
+
+    ``resolver(query) -> list[(lat, lng, confidence, formatted)]`` is called
+    once per distinct query, best candidate first, inside ``mapInPandas`` on the
+    executors; the number of partitions bounds the number of concurrent
+    callers.  A call that raises is retried with a growing delay, then the job
+    fails; an empty list means the service found nothing.  The result has the
+    cache's schema, so it can be merged into the cache and replayed offline.
+    """
+    import datetime as dt
+    import time
+
+    import pandas as pd
+
+    from geoenrich.sources.readers import GEOCODE_SCHEMA
+
+    def call(q: str):
+        for attempt in range(retries + 1):
+            try:
+                return resolver(q)
+            except Exception:
+                if attempt == retries:
+                    raise
+                time.sleep(backoff_seconds * (2**attempt))
+        return []
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for q in pdf["query"]:
+                fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                for rank, (lat, lng, confidence, formatted) in enumerate(call(q) or []):
+                    rows.append(
+                        {
+                            "query": q,
+                            "result_rank": rank,
+                            "geometry": {"lat": lat, "lng": lng},
+                            "confidence": confidence,
+                            "formatted": formatted,
+                            "components": None,
+                            "fetched_at": fetched,
+                        }
+                    )
+            yield pd.DataFrame(rows, columns=[f.name for f in GEOCODE_SCHEMA.fields])
+
+    distinct = queries.select("query").where(F.col("query").isNotNull()).distinct()
+    return distinct.mapInPandas(run, schema=GEOCODE_SCHEMA)

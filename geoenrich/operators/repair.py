@@ -10,30 +10,31 @@ from geoenrich.operators.geocode import answer_points
 from geoenrich.sources.readers import HOTEL_COLUMNS
 
 
+def _needs_lookup() -> F.Column:
+    return F.col("Id").isNotNull() & (F.col("Latitude").isNull() | F.col("Longitude").isNull())
+
+
 def repair_coordinates(hotels: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per hotel row with each null coordinate taken from its query's best answer.
 
-    Columns other than Latitude and Longitude pass through unchanged.
-
-    Only rows with a non-null Id and a null coordinate are looked up; all other
-    rows carry a null lookup key, which matches nothing.  A present coordinate
-    (NaN included) is kept, so a point may mix the export and the geocoder.
-    The answer table is small and grows only with distinct queries; Spark
-    broadcasts it when its measured size allows and otherwise shuffle-joins,
-    where AQE splits the large partition of rows that need no lookup.
+    Columns other than Latitude and Longitude pass through unchanged.  Only
+    rows with a non-null Id and a null coordinate are looked up: they are split
+    off, joined to the best answer of their exact query text and unioned back
+    with the untouched rows.  The input is scanned twice, but only the
+    incomplete rows (a small share) reach the join, and no partition fills up
+    with rows that need no lookup.  A present coordinate (NaN included) is kept,
+    so a point may mix the export and the geocoder.
     """
-    lookup = F.when(
-        F.col("Id").isNotNull() & (F.col("Latitude").isNull() | F.col("Longitude").isNull()),
-        address_query("Address", "City", "Country"),
-    )
-    keyed = hotels.withColumn("_lookup", lookup)
+    complete = hotels.where(~F.coalesce(_needs_lookup(), F.lit(False)))
+    incomplete = hotels.where(_needs_lookup()).withColumn("_lookup", address_query("Address", "City", "Country"))
     answers = answer_points(responses).withColumnRenamed("query", "_lookup")
-    joined = keyed.join(answers, "_lookup", "left")
+    joined = incomplete.join(answers, "_lookup", "left")
     filled = {
         "Latitude": F.coalesce("Latitude", "answer_lat").alias("Latitude"),
         "Longitude": F.coalesce("Longitude", "answer_lng").alias("Longitude"),
     }
-    return joined.select(*[filled.get(c, F.col(c)) for c in hotels.columns])
+    repaired = joined.select(*[filled.get(c, F.col(c)) for c in hotels.columns])
+    return complete.unionByName(repaired)
 
 
 def clean_patches(patches: DataFrame) -> DataFrame:

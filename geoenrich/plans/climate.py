@@ -18,6 +18,9 @@ from geoenrich.plans.enrichment import weather
 from geoenrich.sources.readers import WEATHER_COLUMNS
 
 
+RANK_DECIMALS = 9
+
+
 def cell_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell-day averages of clean readings (lazy)."""
     return cell_day_average(clean_readings(weather(spark, tables_dir)))
@@ -27,19 +30,26 @@ def _day_number(d: F.Column) -> F.Column:
     return F.unix_date(d)
 
 
+def ranking_key(mean: F.Column) -> F.Column:
+    """A mean rounded to 9 decimals for ordering: means of one-decimal readings that are
+    equal in exact arithmetic tie, whatever order Spark summed them in."""
+    return F.round(mean, RANK_DECIMALS)
+
+
 def cell_temperature_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hottest and coldest date of each cell by cell-day mean, ties by the earliest date."""
     days = cell_days(spark, tables_dir).where(F.col("avg_tmpr_C").isNotNull())
-    hot = F.min(F.struct((-F.col("avg_tmpr_C")).alias("k"), F.col("wthr_date").alias("d")))
-    cold = F.min(F.struct(F.col("avg_tmpr_C").alias("k"), F.col("wthr_date").alias("d")))
+    k = ranking_key(F.col("avg_tmpr_C"))
+    hot = F.min(F.struct((-k).alias("k"), F.col("wthr_date").alias("d"), F.col("avg_tmpr_C").alias("v")))
+    cold = F.min(F.struct(k.alias("k"), F.col("wthr_date").alias("d"), F.col("avg_tmpr_C").alias("v")))
     agg = days.groupBy("geohash").agg(F.count(F.lit(1)).alias("days"), hot.alias("hot"), cold.alias("cold"))
     return agg.select(
         "geohash",
         "days",
         F.col("hot.d").alias("hottest_date"),
-        (-F.col("hot.k")).alias("max_C"),
+        F.col("hot.v").alias("max_C"),
         F.col("cold.d").alias("coldest_date"),
-        F.col("cold.k").alias("min_C"),
+        F.col("cold.v").alias("min_C"),
     )
 
 
@@ -150,7 +160,7 @@ def temperature_outliers(spark: SparkSession, tables_dir: str, threshold_c: floa
 def hottest_cells_per_day(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` hottest cells of each date by cell-day mean; ties by geohash."""
     days = cell_days(spark, tables_dir).where(F.col("avg_tmpr_C").isNotNull())
-    w = Window.partitionBy("wthr_date").orderBy(F.col("avg_tmpr_C").desc(), F.col("geohash").asc())
+    w = Window.partitionBy("wthr_date").orderBy(ranking_key(F.col("avg_tmpr_C")).desc(), F.col("geohash").asc())
     ranked = days.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select("wthr_date", F.col("rank").cast("int"), "geohash", "avg_tmpr_C", "readings")
 
@@ -248,8 +258,10 @@ def seasonal_temperature_model(spark: SparkSession, tables_dir: str, anomaly_sig
 EXTREMES_SQL = f"""WITH {sqltext.CELL_DAYS},
 d AS (SELECT * FROM cell_days WHERE avg_tmpr_C IS NOT NULL)
 SELECT geohash, count(*) AS days,
-       arg_min(wthr_date, (-avg_tmpr_C, wthr_date)) AS hottest_date, max(avg_tmpr_C) AS max_C,
-       arg_min(wthr_date, (avg_tmpr_C, wthr_date)) AS coldest_date, min(avg_tmpr_C) AS min_C
+       arg_min(wthr_date, (-round(avg_tmpr_C, 9), wthr_date)) AS hottest_date,
+       arg_min(avg_tmpr_C, (-round(avg_tmpr_C, 9), wthr_date)) AS max_C,
+       arg_min(wthr_date, (round(avg_tmpr_C, 9), wthr_date)) AS coldest_date,
+       arg_min(avg_tmpr_C, (round(avg_tmpr_C, 9), wthr_date)) AS min_C
 FROM d GROUP BY geohash"""
 
 ROLLING_7D_SQL = f"""WITH {sqltext.DATED_CELL_DAYS}
@@ -299,7 +311,7 @@ WHERE abs(c.avg_tmpr_C - m.median_C) > 10"""
 
 HOTTEST_CELLS_SQL = f"""WITH {sqltext.CELL_DAYS}
 SELECT wthr_date, CAST(rank AS INTEGER) AS rank, geohash, avg_tmpr_C, readings FROM (
-  SELECT *, row_number() OVER (PARTITION BY wthr_date ORDER BY avg_tmpr_C DESC, geohash ASC) AS rank
+  SELECT *, row_number() OVER (PARTITION BY wthr_date ORDER BY round(avg_tmpr_C, 9) DESC, geohash ASC) AS rank
   FROM cell_days WHERE avg_tmpr_C IS NOT NULL) t WHERE rank <= 10"""
 
 PREFIX_ROLLUP_SQL = f"""WITH {sqltext.CLEAN_READINGS}

@@ -14,6 +14,7 @@ from geoenrich.operators.hotel_checks import (
     hotel_place_keys,
     id_conflicts,
     quarantine_hotels,
+    upsert_master,
 )
 from geoenrich.operators.repair import apply_patches, coordinate_sources, repair_coordinates
 from geoenrich.plans.enrichment import hotels, repaired_hotels, responses
@@ -332,3 +333,18 @@ d AS (SELECT Id, Name, Latitude, Longitude,
       FROM repaired_hotels
       WHERE Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180)
 SELECT * FROM d WHERE distance_km <= 50.0"""
+
+
+def upsert_hotel_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the hotel export into the hotel master table, keeping one current row per Id.
+
+    The master lives below the work folder; it starts empty, takes the export,
+    and a second merge of the same export leaves it unchanged.
+    """
+    export = hotels(spark, tables_dir)
+    path = job_path(spark, tables_dir, "hotel_master")
+    empty = spark.createDataFrame([], export.schema)
+    upsert_master(empty, export).write.mode("overwrite").parquet(f"{path}/v1")
+    first = spark.read.schema(export.schema).parquet(f"{path}/v1")
+    upsert_master(first, export).write.mode("overwrite").parquet(f"{path}/v2")
+    return spark.read.schema(export.schema).parquet(f"{path}/v2")

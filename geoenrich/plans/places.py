@@ -100,14 +100,18 @@ def _neighbor_offsets() -> list[tuple[int, int]]:
 
 
 def block_cells(cell: str, precision_cols: int = GRID_COLUMNS, rows: int = GRID_ROWS) -> F.Column:
-    """Array of the cell itself and its eight neighbours (fewer next to a pole)."""
+    """Array of the cell itself and its eight neighbours; entries past a pole are null.
+
+    Callers explode it and drop the nulls, which keeps the whole expression in
+    generated code (a higher-order filter would be interpreted).
+    """
     x, y = cell_column(cell), cell_row(cell)
     items = []
     for dx, dy in _neighbor_offsets():
         nx = F.pmod(x + F.lit(dx), F.lit(precision_cols))
         ny = y + F.lit(dy)
         items.append(F.when((ny >= 0) & (ny < rows), cell_from_xy(nx, ny)))
-    return F.filter(F.array(*items), lambda c: c.isNotNull())
+    return F.array(*items)
 
 
 def neighbor_cell_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +128,7 @@ def neighbor_cell_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     hotels = _hotel_cells_distinct(spark, tables_dir)
     centers = hotels.select(F.col("Hotel_Geohash").alias("center")).distinct()
-    spread = per_cell.withColumn("center", F.explode(block_cells("geohash")))
+    spread = per_cell.withColumn("center", F.explode(block_cells("geohash"))).where(F.col("center").isNotNull())
     spread = spread.join(centers, "center", "left_semi")
     blocks = spread.groupBy("center", "wthr_date").agg(
         F.sum("n").alias("readings"),
@@ -451,3 +455,18 @@ per AS (SELECT b.center, c.wthr_date, count(*) AS readings, count(DISTINCT c.geo
 SELECT h.Id, h.Hotel_Geohash AS geohash, p.wthr_date, p.readings, CAST(p.cells_with_data AS INTEGER) AS cells_with_data,
        p.avg_tmpr_C
 FROM h JOIN per p ON h.Hotel_Geohash = p.center"""
+
+NEAREST_READING_SQL = f"""WITH {sqltext.REPAIRED_HOTELS}, {sqltext.CLEAN_READINGS},
+h AS (SELECT DISTINCT Id, Latitude, Longitude FROM repaired_hotels
+      WHERE Id IS NOT NULL AND Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180),
+p AS (SELECT wthr_date, lat, lng, min(avg_tmpr_C) AS avg_tmpr_C FROM clean_readings
+      WHERE avg_tmpr_C IS NOT NULL GROUP BY 1, 2, 3),
+d AS (SELECT h.Id, h.Latitude, h.Longitude, p.wthr_date, p.lat, p.lng, p.avg_tmpr_C,
+             {sqltext.haversine_sql('h.Latitude', 'h.Longitude', 'p.lat', 'p.lng')} AS distance_km
+      FROM h JOIN p ON abs(h.Latitude - p.lat) <= 0.25)
+SELECT Id, Latitude, Longitude, wthr_date,
+       arg_min(distance_km, (distance_km, lat, lng, avg_tmpr_C)) AS distance_km,
+       arg_min(lat, (distance_km, lat, lng, avg_tmpr_C)) AS reading_lat,
+       arg_min(lng, (distance_km, lat, lng, avg_tmpr_C)) AS reading_lng,
+       arg_min(avg_tmpr_C, (distance_km, lat, lng, avg_tmpr_C)) AS avg_tmpr_C
+FROM d WHERE distance_km <= 25.0 GROUP BY 1, 2, 3, 4"""
