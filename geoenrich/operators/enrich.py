@@ -30,18 +30,21 @@ DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 DEFAULT_HOTELS_PER_TASK = 200_000
 
 
+# Bytes per value assumed when sizing a broadcast, as Spark's own estimates do: fixed
+# widths for primitives and 20 bytes for a string.
+_WIDTHS = {"boolean": 1, "byte": 1, "short": 2, "int": 4, "integer": 4, "long": 8, "bigint": 8,
+           "float": 4, "double": 8, "date": 4, "timestamp": 8, "timestamp_ntz": 8, "string": 20}
+
+
 def estimated_bytes(df: DataFrame, rows: int) -> int:
-    """Rows times the width Spark assumes for the schema (strings count 20 bytes, plus a row header)."""
-    width = 8 + sum(f.dataType.defaultSize() for f in df.schema.fields)
+    """Rows times the schema's assumed width, plus an 8-byte row header."""
+    width = 8 + sum(_WIDTHS.get(f.dataType.typeName(), 64) for f in df.schema.fields)
     return rows * width
 
 
-def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """Count ``df`` (cheap on a materialized table) and check it against both limits."""
-    if max_rows <= 0:
-        return False
-    n = df.count()
-    return n <= max_rows and estimated_bytes(df, n) <= max_bytes
+def fits_broadcast(df: DataFrame, rows: int, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``rows`` rows of ``df`` stay under both broadcast limits."""
+    return 0 < max_rows and rows <= max_rows and estimated_bytes(df, rows) <= max_bytes
 
 
 def hotel_cell_counts(hotels: DataFrame, cell: str) -> DataFrame:
@@ -70,8 +73,16 @@ def join_by_cell(
         per_cell = checkpoint(per_cell)
     left_cols = [per_cell[c] for c in per_cell.columns]
     with_cell = hotels.where(F.col(cell).isNotNull())
-    if fits_broadcast(per_cell, broadcast_rows):
-        joined = with_cell.join(F.broadcast(per_cell), with_cell[cell] == per_cell[per_cell_key], "inner")
+    cond = with_cell[cell] == per_cell[per_cell_key]
+    n_cells, n_hotels = (per_cell.count(), with_cell.count()) if broadcast_rows > 0 else (0, 0)
+    cells_fit = fits_broadcast(per_cell, n_cells, broadcast_rows)
+    hotels_fit = fits_broadcast(with_cell, n_hotels, broadcast_rows)
+    if hotels_fit and (not cells_fit or n_hotels <= n_cells):
+        # The hotel side is the smaller one: each per-cell row finds its hotels locally.
+        joined = F.broadcast(with_cell).join(per_cell, cond, "inner")
+        return joined.select(*left_cols, *[with_cell[c] for c in hotels.columns])
+    if cells_fit:
+        joined = with_cell.join(F.broadcast(per_cell), cond, "inner")
         return joined.select(*left_cols, *[with_cell[c] for c in hotels.columns])
 
     salts = hotel_cell_counts(with_cell, cell).select(
