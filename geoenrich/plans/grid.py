@@ -34,15 +34,18 @@ def geohash_decode_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def neighbors(cells: DataFrame, cell: str = "geohash") -> DataFrame:
-    """(cell, direction, neighbor) for the eight directions; longitude wraps, poles stop."""
-    x, y = cell_column(cell), cell_row(cell)
-    items = []
-    for name, dx, dy in DIRECTIONS:
-        ny = y + F.lit(dy)
-        nb = F.when((ny >= 0) & (ny < GRID_ROWS), cell_from_xy(F.pmod(x + F.lit(dx), F.lit(GRID_COLUMNS)), ny))
-        items.append(F.struct(F.lit(name).alias("direction"), nb.alias("neighbor")))
-    out = cells.select(F.col(cell).alias(cell), F.explode(F.array(*items)).alias("d"))
-    return out.select(cell, "d.direction", "d.neighbor").where(F.col("neighbor").isNotNull())
+    """(cell, direction, neighbor) for the eight directions; longitude wraps, poles stop.
+
+    Column and row are decoded once per cell, the directions exploded, and one
+    neighbour encoded per exploded row.
+    """
+    dirs = F.array(*[F.struct(F.lit(n).alias("direction"), F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for n, dx, dy in DIRECTIONS])
+    xy = cells.select(F.col(cell).alias(cell), cell_column(cell).alias("_x"), cell_row(cell).alias("_y"))
+    spread = xy.withColumn("_d", F.explode(dirs))
+    ny = F.col("_y") + F.col("_d.dy")
+    spread = spread.where((ny >= 0) & (ny < GRID_ROWS))
+    nx = F.pmod(F.col("_x") + F.col("_d.dx"), F.lit(GRID_COLUMNS))
+    return spread.select(cell, F.col("_d.direction").alias("direction"), cell_from_xy(nx, ny).alias("neighbor"))
 
 
 def cell_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:

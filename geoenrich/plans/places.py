@@ -27,7 +27,16 @@ from geoenrich.plans.enrichment import (
     tagged_weather,
     weather,
 )
-from geoenrich.sources.readers import read_coordinate_patches, read_geocode_responses, read_hotels_source, read_weather
+from geoenrich.sources.readers import (
+    GEOCODE_SCHEMA,
+    HOTEL_SOURCE_SCHEMA,
+    PATCH_SCHEMA,
+    WEATHER_SCHEMA,
+    read_coordinate_patches,
+    read_geocode_responses,
+    read_hotels_source,
+    read_weather,
+)
 from geoenrich.sources.workspace import checkpoint, table_path
 
 GRID_COLUMNS = 1024  # columns of the 4-character grid
@@ -95,23 +104,19 @@ def hotel_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("Id", "geohash", "wthr_date", "readings", "avg_tmpr_C")
 
 
-def _neighbor_offsets() -> list[tuple[int, int]]:
-    return [(dx, dy) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
-
-
-def block_cells(cell: str, precision_cols: int = GRID_COLUMNS, rows: int = GRID_ROWS) -> F.Column:
-    """Array of the cell itself and its eight neighbours; entries past a pole are null.
+def with_block_cells(df: DataFrame, cell: str, name: str) -> DataFrame:
+    """One row per input row and cell of its 3x3 block (fewer next to a pole), the block cell in ``name``.
 
-    Callers explode it and drop the nulls, which keeps the whole expression in
-    generated code (a higher-order filter would be interpreted).
+    The cell's column and row are decoded once, the nine offsets exploded, and
+    one cell encoded per exploded row, which keeps each generated method small.
     """
-    x, y = cell_column(cell), cell_row(cell)
-    items = []
-    for dx, dy in _neighbor_offsets():
-        nx = F.pmod(x + F.lit(dx), F.lit(precision_cols))
-        ny = y + F.lit(dy)
-        items.append(F.when((ny >= 0) & (ny < rows), cell_from_xy(nx, ny)))
-    return F.array(*items)
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    xy = df.withColumn("_x", cell_column(cell)).withColumn("_y", cell_row(cell))
+    spread = xy.withColumn("_o", F.explode(offsets))
+    ny = F.col("_y") + F.col("_o.dy")
+    spread = spread.where((ny >= 0) & (ny < GRID_ROWS))
+    nx = F.pmod(F.col("_x") + F.col("_o.dx"), F.lit(GRID_COLUMNS))
+    return spread.withColumn(name, cell_from_xy(nx, F.col("_y") + F.col("_o.dy"))).drop("_x", "_y", "_o")
 
 
 def neighbor_cell_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +133,7 @@ def neighbor_cell_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     hotels = _hotel_cells_distinct(spark, tables_dir)
     centers = hotels.select(F.col("Hotel_Geohash").alias("center")).distinct()
-    spread = per_cell.withColumn("center", F.explode(block_cells("geohash"))).where(F.col("center").isNotNull())
+    spread = with_block_cells(per_cell, "geohash", "center")
     spread = spread.join(centers, "center", "left_semi")
     blocks = spread.groupBy("center", "wthr_date").agg(
         F.sum("n").alias("readings"),
@@ -470,3 +475,27 @@ SELECT Id, Latitude, Longitude, wthr_date,
        arg_min(lng, (distance_km, lat, lng, avg_tmpr_C)) AS reading_lng,
        arg_min(avg_tmpr_C, (distance_km, lat, lng, avg_tmpr_C)) AS avg_tmpr_C
 FROM d WHERE distance_km <= 25.0 GROUP BY 1, 2, 3, 4"""
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    tables = [
+        ("hotels", HOTEL_SOURCE_SCHEMA),
+        ("weather", WEATHER_SCHEMA),
+        ("geocode_responses", GEOCODE_SCHEMA),
+        ("coordinate_patches", PATCH_SCHEMA),
+    ]
+    for table, schema in tables:
+        for f in schema.fields:
+            t = f.dataType.typeName()
+            blank = f"sum(CASE WHEN regexp_matches({f.name}, '^\\s*$') THEN 1 ELSE 0 END)" if t == "string" else "0"
+            nan = f"sum(CASE WHEN isnan({f.name}) THEN 1 ELSE 0 END)" if t == "double" else "0"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS total_rows, "
+                f"count(*) - count({f.name}) AS null_rows, CAST(coalesce({blank}, 0) AS BIGINT) AS blank_rows, "
+                f"CAST(coalesce({nan}, 0) AS BIGINT) AS nan_rows FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile_sql()

@@ -56,13 +56,7 @@ def test_stream_counts_match_batch(spark, small_dir):
     _stage(parts, inbox, 3)
     S._run(S.run_daily_cell_counts(S.read_weather_stream(spark, inbox), out, ckpt))
     got = S.read_daily_cell_counts(spark, out)
-    sql = """WITH t AS (SELECT *, {gh} AS geohash FROM weather)
-    SELECT wthr_date, geohash, count(*) AS readings,
-           avg(CASE WHEN avg_tmpr_C <> -999.9 THEN avg_tmpr_C END) AS avg_tmpr_C
-    FROM t WHERE wthr_date IS NOT NULL AND geohash IS NOT NULL GROUP BY 1, 2"""
-    from geoenrich.functions.sqltext import geohash_sql
-
-    assert_same(got, duck(small_dir), sql.format(gh=geohash_sql("lat", "lng")))
+    assert_same(got, duck(small_dir), S.DAILY_CELL_COUNTS_SQL)
 
 
 def test_stream_enrich_equals_batch_rows_per_key(spark, small_dir):
