@@ -54,6 +54,19 @@ def hotel_cell_counts(hotels: DataFrame, cell: str) -> DataFrame:
     )
 
 
+def choose_strategy(hotels: DataFrame, cell: str, per_cell: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> str:
+    """How to join: ``broadcast_hotels``, ``broadcast_cells`` or ``salted``, from counted sizes."""
+    if broadcast_rows <= 0:
+        return "salted"
+    with_cell = hotels.where(F.col(cell).isNotNull())
+    n_cells, n_hotels = per_cell.count(), with_cell.count()
+    cells_fit = fits_broadcast(per_cell, n_cells, broadcast_rows)
+    hotels_fit = fits_broadcast(with_cell, n_hotels, broadcast_rows)
+    if hotels_fit and (not cells_fit or n_hotels <= n_cells):
+        return "broadcast_hotels"
+    return "broadcast_cells" if cells_fit else "salted"
+
+
 def join_by_cell(
     hotels: DataFrame,
     cell: str,
@@ -62,6 +75,7 @@ def join_by_cell(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hotels_per_task: int = DEFAULT_HOTELS_PER_TASK,
     materialize: bool = True,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Inner join of hotels to per-cell rows on ``hotels[cell] == per_cell[per_cell_key]``.
 
@@ -74,14 +88,13 @@ def join_by_cell(
     left_cols = [per_cell[c] for c in per_cell.columns]
     with_cell = hotels.where(F.col(cell).isNotNull())
     cond = with_cell[cell] == per_cell[per_cell_key]
-    n_cells, n_hotels = (per_cell.count(), with_cell.count()) if broadcast_rows > 0 else (0, 0)
-    cells_fit = fits_broadcast(per_cell, n_cells, broadcast_rows)
-    hotels_fit = fits_broadcast(with_cell, n_hotels, broadcast_rows)
-    if hotels_fit and (not cells_fit or n_hotels <= n_cells):
-        # The hotel side is the smaller one: each per-cell row finds its hotels locally.
+    strategy = strategy or choose_strategy(hotels, cell, per_cell, broadcast_rows)
+    if strategy == "broadcast_hotels":
+        # The hotel side is the smaller one: each per-cell row finds its hotels
+        # locally and the result keeps the per-cell side's partitioning.
         joined = F.broadcast(with_cell).join(per_cell, cond, "inner")
         return joined.select(*left_cols, *[with_cell[c] for c in hotels.columns])
-    if cells_fit:
+    if strategy == "broadcast_cells":
         joined = with_cell.join(F.broadcast(per_cell), cond, "inner")
         return joined.select(*left_cols, *[with_cell[c] for c in hotels.columns])
 
@@ -110,6 +123,7 @@ def join_readings_hotels(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hotels_per_task: int = DEFAULT_HOTELS_PER_TASK,
     materialize: bool = True,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Left join kept readings (with ``geohash``) to hotels tagged with ``cell``.
 
@@ -121,9 +135,10 @@ def join_readings_hotels(
     hotels = hotels.select(*HOTEL_COLUMNS, cell)
     matched = join_by_cell(
         hotels, cell, kept.select(*WEATHER_COLUMNS, "geohash"), "geohash",
-        broadcast_rows, hotels_per_task, materialize=False,
+        broadcast_rows, hotels_per_task, materialize=False, strategy=strategy,
     )
-    cells = hotel_cell_counts(hotels, cell)
+    # Distinct hotel cells: at most one row per grid cell (2^20 at precision 4), a proven bound.
+    cells = F.broadcast(hotel_cell_counts(hotels, cell))
     lonely = kept.join(cells, kept["geohash"] == cells["_cell"], "left_anti").select(
         *WEATHER_COLUMNS,
         "geohash",

@@ -124,17 +124,20 @@ def read_coordinate_patches(spark: SparkSession, path: str | list[str], fmt: str
     return _reader(spark, PATCH_SCHEMA, fmt).load(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_columns: list[str] | None = None) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition_columns: list[str] | None = None, rebalance: bool = True
+) -> None:
     """Write Parquet partitioned by date parts, replacing everything the target held.
 
     Rows are rebalanced on the partition columns first, so each date lands in a
     few well-sized files while AQE still splits a date that is too large for one
     task.  Overwrite is pinned to static mode so a session setting cannot turn
-    it into a partial replace.
+    it into a partial replace.  Pass ``rebalance=False`` when the rows are
+    already clustered by the partition columns.
     """
     cols = partition_columns or PARTITION_COLUMNS
     (
-        df.hint("rebalance", *cols)
+        (df.hint("rebalance", *cols) if rebalance else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*cols)
