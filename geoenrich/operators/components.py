@@ -3,7 +3,7 @@
 Each round hooks every node to its smallest neighbour, compresses the
 resulting trees to stars by pointer jumping, and contracts every star into its
 root.  Every tree has at least two nodes, so the graph at least halves per
-round and the loop ends after O(log n) rounds; the driver only reads counts.
+round and the loop ends after O(log n) rounds; the Spark driver only reads counts.
 Each round is checkpointed, so lineage stays short and a lost executor costs a
 re-read, not a recompute of earlier rounds.  The component label is the
 smallest node of the component.

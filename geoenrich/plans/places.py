@@ -6,17 +6,16 @@ cell) before it meets hotels, so the joins run against small per-cell tables.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoenrich.functions import sqltext
-from geoenrich.functions.coords import EARTH_RADIUS_KM, haversine_km, is_usable_point, km_to_lat_degrees
+from geoenrich.functions.coords import is_usable_point
 from geoenrich.functions.geohash import cell_column, cell_from_xy, cell_row
 from geoenrich.operators.cells import clean_readings, dated_cell_days
 from geoenrich.operators.enrich import join_by_cell
 from geoenrich.operators.hotel_checks import hotel_place_keys
+from geoenrich.operators.nearest import nearest_readings
 from geoenrich.plans.climate import cell_days
 from geoenrich.plans.enrichment import (
     TAGGED_HOTEL_COLUMNS,
@@ -154,69 +153,13 @@ def neighbor_cell_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_reading_per_hotel_day(spark: SparkSession, tables_dir: str, radius_km: float = 25.0) -> DataFrame:
     """For each hotel and date, the nearest clean reading within ``radius_km``, ignoring cell edges.
 
-    Candidates come from an equi-join on latitude bands at least ``radius_km``
-    tall and, within each band, longitude buckets at least ``radius_km`` wide at
-    the band's poleward edge; a hotel probes its own and the adjacent bands and
-    buckets (at most nine keys).  Readings are first reduced to one per
-    (date, point), the one with the smallest temperature, since points tie on
-    distance.
+    Each hotel ranks the stations around it once; a date takes the best-ranked
+    station with a reading that day (see ``operators.nearest``).
     """
-    dlat = km_to_lat_degrees(radius_km) * 1.001
-    n_bands = int(180.0 // dlat)
-    band_h = 180.0 / n_bands
-
-    def band(lat: F.Column) -> F.Column:
-        return F.least(F.floor((lat + F.lit(90.0)) / F.lit(band_h)), F.lit(n_bands - 1)).cast("int")
-
-    def buckets_in(b: F.Column) -> F.Column:
-        # Poleward edge of bands b-1..b+1 bounds the latitude of any pair meeting in band b.
-        edge = F.greatest(
-            F.abs(F.lit(-90.0) + (b - 1) * F.lit(band_h)),
-            F.abs(F.lit(-90.0) + (b + 2) * F.lit(band_h)),
-        )
-        edge = F.least(edge, F.lit(90.0))
-        # Two points within the radius at |lat| <= edge differ in longitude by at
-        # most 2 asin(sin(r / 2R) / cos(edge)), from the haversine formula.
-        ratio = F.lit(math.sin(radius_km / (2 * EARTH_RADIUS_KM))) / F.greatest(F.cos(F.radians(edge)), F.lit(1e-300))
-        width = F.when(ratio >= 1, F.lit(360.0)).otherwise(F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) * 2)
-        return F.greatest(F.lit(1), F.least(F.floor(F.lit(360.0) / width), F.lit(1 << 20))).cast("int")
-
-    def bucket(lng: F.Column, nb: F.Column) -> F.Column:
-        return F.pmod(F.floor((lng + F.lit(180.0)) / (F.lit(360.0) / nb)).cast("int"), nb)
-
     clean = clean_readings(weather(spark, tables_dir)).where(F.col("avg_tmpr_C").isNotNull())
-    points = clean.groupBy("wthr_date", "lat", "lng").agg(F.min("avg_tmpr_C").alias("avg_tmpr_C"))
-    rb = band(F.col("lat"))
-    points = points.withColumn("_band", rb).withColumn("_bucket", bucket(F.col("lng"), buckets_in(F.col("_band"))))
-
     h = repaired_hotels(spark, tables_dir).where(F.col("Id").isNotNull() & is_usable_point("Latitude", "Longitude"))
     h = h.select("Id", "Latitude", "Longitude").distinct()
-    h = h.withColumn("_hband", band(F.col("Latitude")))
-    h = h.withColumn("_band", F.explode(F.array(F.col("_hband") - 1, F.col("_hband"), F.col("_hband") + 1)))
-    h = h.where((F.col("_band") >= 0) & (F.col("_band") < n_bands))
-    nb = buckets_in(F.col("_band"))
-    hb = bucket(F.col("Longitude"), nb)
-    h = h.withColumn(
-        "_bucket",
-        F.explode(F.array_distinct(F.array(F.pmod(hb - 1, nb), hb, F.pmod(hb + 1, nb)))),
-    ).drop("_hband")
-
-    pairs = h.join(points, ["_band", "_bucket"])
-    d = haversine_km("Latitude", "Longitude", "lat", "lng")
-    pairs = pairs.withColumn("distance_km", d).where(F.col("distance_km") <= radius_km)
-    best = pairs.groupBy("Id", "Latitude", "Longitude", "wthr_date").agg(
-        F.min(F.struct("distance_km", "lat", "lng", "avg_tmpr_C")).alias("b")
-    )
-    return best.select(
-        "Id",
-        "Latitude",
-        "Longitude",
-        "wthr_date",
-        F.col("b.distance_km").alias("distance_km"),
-        F.col("b.lat").alias("reading_lat"),
-        F.col("b.lng").alias("reading_lng"),
-        F.col("b.avg_tmpr_C").alias("avg_tmpr_C"),
-    )
+    return nearest_readings(h, clean.select("wthr_date", "lat", "lng", "avg_tmpr_C"), radius_km)
 
 
 def hotels_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,8 +71,9 @@ def test_incremental_replaces_only_touched_days(spark, small_dir):
 
 
 def test_rerun_gives_identical_output(spark, small_dir):
-    first = sorted(map(tuple, E.enrich_weather_with_hotels(spark, small_dir).collect()), key=repr)
-    second = sorted(map(tuple, E.enrich_weather_with_hotels(spark, small_dir).collect()), key=repr)
+    # repr, not tuples: rows with a NaN coordinate must compare equal to themselves.
+    first = sorted(repr(tuple(r)) for r in E.enrich_weather_with_hotels(spark, small_dir).collect())
+    second = sorted(repr(tuple(r)) for r in E.enrich_weather_with_hotels(spark, small_dir).collect())
     assert first == second
     assert spark.range(1).count() == 1  # the session is still usable
 
