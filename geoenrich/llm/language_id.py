@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.llm.textbuffers import by_bytes, text_buffer
+from geoenrich.llm.textbuffers import by_bytes, keyed_schema, text_buffer
 
 UNKNOWN = "und"
 #: Symbol of each byte: 0 for all that isn't part of a word, then a-z, then the non-ASCII bytes.
@@ -152,5 +152,4 @@ def identify_language(documents: DataFrame, trees: ContextTrees) -> DataFrame:
         F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"),
         F.lower("text").alias("text"),
     )
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(predict, f"doc_id {id_type}, lang_pred string, score double")
+    return texts.mapInArrow(predict, keyed_schema(documents, "lang_pred string, score double"))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from geoenrich.llm.textbuffers import NON_SPACE, by_bytes, hash_words, text_buffer, word_spans
+from geoenrich.llm.textbuffers import NON_SPACE, by_bytes, hash_words, keyed_schema, text_buffer, word_spans
 
 PASSAGE_WORDS = 64
 #: Small letters, capitals, digits, non-ASCII bytes, white space and controls; then each ASCII symbol by itself.
@@ -158,5 +158,4 @@ def score_quality(documents: DataFrame, model: AttentionModel | None) -> DataFra
             scores = np.full(part.num_rows, 0.5) if fitted is None else fitted.forward(*encode_passages(part.column("text")))[0]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
 
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double")
+    return documents.select("doc_id", "text").mapInArrow(score, keyed_schema(documents, "score double"))

@@ -6,10 +6,12 @@ it says so, ``labels.parquet`` or ``benchmark.parquet``) and covers the whole ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm import language_id, quality_classifier, token_counts, toxicity
+from geoenrich.llm import (
+    decontamination, language_id, mixing, personal_data, quality_classifier, quality_rules, simhash, token_counts, toxicity,
+)
 from geoenrich.llm.samples import id_fold, labelled_sample
 from geoenrich.sources.workspace import table_path
 
@@ -60,3 +62,47 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (id_fold("doc_id", 3) == 1).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"), "segments",
     )
+
+
+def joined_digest(values: str | Column) -> Column:
+    """SHA-256 of an array of strings joined by commas."""
+    return F.sha2(F.array_join(values, ","), 256)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in every document: ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``."""
+    found = decontamination.find_benchmark_items(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return decontamination.mark_contaminated(found).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        joined_digest("items").alias("items_sha256"), "contaminated",
+    )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: ``doc_id, fingerprint`` (hexadecimal), ``component_id``."""
+    groups = simhash.near_duplicate_groups(read(spark, tables_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule-based quality of every document: its counts, ``base_failed`` and ``kept``."""
+    return quality_rules.judge_quality(read(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, repeated and shuffled so that small sources weigh more (size to the power 0.7)."""
+    return mixing.mix_sources(read(spark, tables_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of the settled spans and all spans as text."""
+    found = personal_data.find_personal_data(read(spark, tables_dir, "documents"))
+    as_text = lambda spans: F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    base = F.filter("spans", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long")
+    return found.select(
+        "doc_id", *(count(k).alias(f"n_{k}") for k in personal_data.BASE_KINDS),
+        joined_digest(as_text(base)).alias("base_sha256"), F.array_join(as_text("spans"), ",").alias("spans"),
+    )

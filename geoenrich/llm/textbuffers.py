@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: Bytes of words that are letters, digits or any non-ASCII character, in lower-cased text.
 ALNUM = np.zeros(256, dtype=bool)
@@ -130,3 +132,13 @@ def by_bytes(batches, column: str, limit: int = 4 << 20):
             to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(at, to - at)
             at = to
+
+
+def keyed_schema(documents: DataFrame, columns: str) -> T.StructType:
+    """The documents' ``doc_id``, of whatever type, followed by ``columns``.
+
+    Operators hand ``doc_id`` through unread, so a caller that packs a whole row into
+    it gets that row back beside the result, without a join.
+    """
+    key = T.StructField("doc_id", documents.schema["doc_id"].dataType)
+    return T.StructType([key, *T.StructType.fromDDL(columns).fields])

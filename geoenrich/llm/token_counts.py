@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.llm.textbuffers import by_bytes
+from geoenrich.llm.textbuffers import by_bytes, keyed_schema
 
 SPACE = "▁"
 #: A space with other characters on both sides; the model writes spaces as U+2581.
@@ -106,6 +106,5 @@ def count_tokens(documents: DataFrame, model_file: str | None = None, limit: int
     texts = documents.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text"
     )
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    counted = texts.mapInArrow(lengths, f"doc_id {id_type}, n_bytes long, n_tokens long")
+    counted = texts.mapInArrow(lengths, keyed_schema(documents, "n_bytes long, n_tokens long"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

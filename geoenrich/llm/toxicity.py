@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.llm.textbuffers import ALNUM, HashIndex, by_bytes, hash_words, text_buffer, word_spans
+from geoenrich.llm.textbuffers import ALNUM, HashIndex, by_bytes, hash_words, keyed_schema, text_buffer, word_spans
 from geoenrich.sources.workspace import checkpoint
 
 #: What the scores of tokens without evidence cost a segment per token.
@@ -194,7 +194,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 names=["doc_id", "score", "segments"],
             )
 
-    id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.lower("text").alias("text")).mapInArrow(
-        score, f"doc_id {id_type}, score double, segments array<struct<first: long, last: long, score: double>>"
+        score, keyed_schema(documents, "score double, segments array<struct<first: long, last: long, score: double>>")
     )
