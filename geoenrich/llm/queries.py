@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.llm import (
-    decontamination, language_id, mixing, personal_data, quality_classifier, quality_rules, simhash, token_counts, toxicity,
+    decontamination, language_id, line_dedup, mixing, personal_data, quality_classifier, quality_rules, simhash, token_counts, toxicity,
 )
 from geoenrich.llm.samples import id_fold, labelled_sample
 from geoenrich.sources.workspace import table_path
@@ -106,3 +106,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *(count(k).alias(f"n_{k}") for k in personal_data.BASE_KINDS),
         joined_digest(as_text(base)).alias("base_sha256"), F.array_join(as_text("spans"), ",").alias("spans"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that repeat earlier ones: ``doc_id, text, lines_removed``."""
+    return line_dedup.remove_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
