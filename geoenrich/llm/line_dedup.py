@@ -6,7 +6,7 @@ id and line number, is equal or has a Jaccard similarity of at least 0.8.
 Two similar lines share a token among the first fifth of their tokens, under any order
 that all lines follow.  That is used twice.  First, under the order of the token hashes,
 to find the few lines that can have a partner at all: this needs only that fifth.
-Then, among those lines, tokens are counted and ordered by rarity, and lines are joined on
+Then, among those lines, tokens are counted in a sketch and ordered by rarity, and lines are joined on
 the tokens of their prefix, under bounds on their lengths and on the places of the
 shared token, with the similarity itself as the last condition.  The join looks for one
 earlier match per line and stops there, so large groups of near copies do not
@@ -27,6 +27,8 @@ from geoenrich.sources.workspace import checkpoint
 RUN = 5
 #: Bits of the membership maps; they stay this size however much is put in.
 MAP_BITS = 1 << 24
+#: Slots of the sketch that counts tokens.
+SLOTS = 1 << 18
 
 
 def add_tokens(lines: DataFrame) -> DataFrame:
@@ -74,6 +76,26 @@ def membership(values: DataFrame) -> Callable[[Column], Column]:
     return test
 
 
+def token_classes(lines: DataFrame) -> bytes:
+    """How often tokens occur in ``lines``: a byte per slot of a count sketch, larger for more.
+
+    The sketch has a fixed size.  Tokens that share a slot share its count, which leaves
+    the order the same for all lines and the join exact.
+    """
+    slots = lines.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", F.lit(SLOTS)).alias("slot"))
+    every = lines.sparkSession.range(SLOTS).join(slots.agg(F.count("*").alias("n")), F.col("id") == F.col("slot"), "left")
+    sized = every.select("id", F.char(48 + F.floor(4 * F.log2(1 + F.coalesce("n", F.lit(0))))).alias("size"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("id", "size")))["size"], "")
+    return sized.agg(text.alias("sizes")).first()["sizes"].encode("latin-1")
+
+
+def by_rarity(tokens: str, classes: bytes) -> Column:
+    """The tokens of a line, rarest first; ties follow the hashes."""
+    size = lambda token: F.substring(F.lit(classes), F.pmod(token, F.lit(SLOTS)).cast("int") + 1, 1)
+    pairs = F.sort_array(F.transform(tokens, lambda token: F.struct(size(token).alias("size"), token.alias("token"))))
+    return F.transform(pairs, lambda pair: pair["token"])
+
+
 def lines_with_earlier_match(documents: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """The ``key`` and ``key2`` of every different line that is similar to an earlier one."""
     tokens = lines.select("key", F.explode("prefix").alias("token"))
@@ -86,15 +108,12 @@ def lines_with_earlier_match(documents: DataFrame, lines: DataFrame, firsts: Dat
     found = texts.join(first, ["key", "key2"]).where(F.struct("doc_id", "line_no").eqNullSafe(F.col("first")))
     found = checkpoint(add_tokens(found.dropDuplicates(["key", "key2"])).select("key", "key2", "first", "tokens"))
 
-    each = found.select("key", "key2", F.explode("tokens").alias("token"))
-    counts = each.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    ordered = each.join(counts, "token").groupBy("key", "key2").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("common"))
-    sized = found.join(ordered, ["key", "key2"]).withColumn("size", F.size("tokens"))
-    # Tokens of a single line come first in the order of rarity and can't be shared.
-    alone = F.col("size") - F.size("common")
-    prefix = F.slice("common", F.lit(1), F.greatest(prefix_size(F.col("size")) - alone, F.lit(0)))
-    rows = sized.select("key", "key2", "first", "tokens", "size", alone.alias("alone"), F.posexplode(prefix).alias("at", "entry"))
-    rows = checkpoint(rows.select("*", F.col("entry.token").alias("token"), (F.col("size") - F.col("alone") - F.col("at")).alias("left")))
+    ordered = by_rarity("tokens", token_classes(found))
+    placed = found.withColumn("size", F.size("tokens")).withColumn("prefix", F.slice(ordered, F.lit(1), prefix_size(F.size("tokens"))))
+    shared = placed.select("key", F.explode("prefix").alias("token")).groupBy("token")
+    is_shared = membership(shared.agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("token"))
+    rows = placed.select("key", "key2", "first", "tokens", "size", F.posexplode("prefix").alias("at", "token"))
+    rows = checkpoint(rows.where(is_shared(F.col("token"))).withColumn("left", F.col("size") - F.col("at")).drop("at"))
 
     x, y = rows.alias("x"), rows.alias("y")
     both = F.col("x.size") + F.col("y.size")
