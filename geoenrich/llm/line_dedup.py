@@ -113,18 +113,30 @@ def lines_with_earlier_match(documents: DataFrame, lines: DataFrame, firsts: Dat
     shared = placed.select("key", F.explode("prefix").alias("token")).groupBy("token")
     is_shared = membership(shared.agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("token"))
     rows = placed.select("key", "key2", "first", "tokens", "size", F.posexplode("prefix").alias("at", "token"))
-    rows = checkpoint(rows.where(is_shared(F.col("token"))).withColumn("left", F.col("size") - F.col("at")).drop("at"))
+    rows = rows.where(is_shared(F.col("token"))).withColumn("left", F.col("size") - F.col("at")).drop("at")
 
-    x, y = rows.alias("x"), rows.alias("y")
-    both = F.col("x.size") + F.col("y.size")
-    similar = (
+    # Lengths and places alone rule out most lines; the others' tokens are then worth moving.
+    light = checkpoint(rows.drop("tokens"))
+    near = light.alias("y").join(light.alias("x"), may_match(), "left_semi").select(F.xxhash64("y.key", "y.token").alias("value"))
+    is_near = membership(near)
+    rows = rows.where(is_near(F.xxhash64("key", "token")))
+    common = F.size(F.array_intersect("x.tokens", "y.tokens"))
+    similar = may_match() & (F.col("x.first") < F.col("y.first")) & (9 * common >= 4 * (F.col("x.size") + F.col("y.size")))
+    return rows.alias("y").join(rows.alias("x"), similar, "left_semi").select("key", "key2").distinct()
+
+
+def may_match() -> Column:
+    """Whether two different lines ``x`` and ``y`` with a common token can reach the similarity.
+
+    ``left`` counts a line's tokens from the common one on: if it is the first that both
+    have, no more than these can be common.
+    """
+    return (
         (F.col("x.token") == F.col("y.token"))
-        & (F.col("x.first") < F.col("y.first"))
+        & ((F.col("x.key") != F.col("y.key")) | (F.col("x.key2") != F.col("y.key2")))
         & (5 * F.least("x.size", "y.size") >= 4 * F.greatest("x.size", "y.size"))
-        & (9 * F.least("x.left", "y.left") >= 4 * both)
-        & (9 * F.size(F.array_intersect("x.tokens", "y.tokens")) >= 4 * both)
+        & (9 * F.least("x.left", "y.left") >= 4 * (F.col("x.size") + F.col("y.size")))
     )
-    return y.join(x, similar, "left_semi").select("key", "key2").distinct()
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -152,10 +164,14 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     lines at the same line number.  Other columns are passed on; one named ``lines_removed`` is replaced.
     """
     removed = checkpoint(repeated_lines(documents)).withColumnsRenamed({"doc_id": "_doc_id", "removed": "_removed"})
-    joined = documents.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
+    own = [c for c in documents.columns if c != "lines_removed"]
+    # Only documents that may have lost a line take part in the join, so the other texts aren't moved.
+    may_change = membership(removed.select(F.xxhash64("_doc_id")))(F.xxhash64("doc_id"))
+    same = documents.where(~may_change).select(*own, F.lit(0).alias("lines_removed"))
+    joined = documents.where(may_change).join(removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
     number = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), F.xxhash64(line).alias("key"), line.alias("line")))
     kept = F.filter(number, lambda x: ~F.array_contains("_removed", F.struct(x["line_no"].alias("line_no"), x["key"].alias("key"))))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
     count = F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed"))
-    own = [c for c in documents.columns if c != "lines_removed"]
-    return joined.select(*(text.alias("text") if c == "text" else F.col(c) for c in own), count.alias("lines_removed"))
+    changed = joined.select(*(text.alias("text") if c == "text" else F.col(c) for c in own), count.alias("lines_removed"))
+    return same.unionByName(changed)
