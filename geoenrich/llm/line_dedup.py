@@ -28,7 +28,7 @@ RUN = 5
 #: Bits of the membership maps; they stay this size however much is put in.
 MAP_BITS = 1 << 24
 #: Slots of the sketch that counts tokens.
-SLOTS = 1 << 18
+SLOTS = 1 << 16
 
 
 def add_tokens(lines: DataFrame) -> DataFrame:
@@ -109,17 +109,20 @@ def lines_with_earlier_match(documents: DataFrame, lines: DataFrame, firsts: Dat
     found = checkpoint(add_tokens(found.dropDuplicates(["key", "key2"])).select("key", "key2", "first", "tokens"))
 
     ordered = by_rarity("tokens", token_classes(found))
-    placed = found.withColumn("size", F.size("tokens")).withColumn("prefix", F.slice(ordered, F.lit(1), prefix_size(F.size("tokens"))))
-    shared = placed.select("key", F.explode("prefix").alias("token")).groupBy("token")
+    prefix = F.slice(ordered, F.lit(1), prefix_size(F.size("tokens")))
+    placed = found.withColumns({"size": F.size("tokens"), "prefix": prefix})
+    entries = F.posexplode("prefix").alias("at", "token")
+    light = checkpoint(placed.drop("tokens"))
+    shared = light.select("key", F.explode("prefix").alias("token")).groupBy("token")
     is_shared = membership(shared.agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("token"))
-    rows = placed.select("key", "key2", "first", "tokens", "size", F.posexplode("prefix").alias("at", "token"))
-    rows = rows.where(is_shared(F.col("token"))).withColumn("left", F.col("size") - F.col("at")).drop("at")
+    light = light.select("key", "key2", "first", "size", entries).where(is_shared(F.col("token")))
+    light = light.withColumn("left", F.col("size") - F.col("at"))
 
     # Lengths and places alone rule out most lines; the others' tokens are then worth moving.
-    light = checkpoint(rows.drop("tokens"))
     near = light.alias("y").join(light.alias("x"), may_match(), "left_semi").select(F.xxhash64("y.key", "y.token").alias("value"))
     is_near = membership(near)
-    rows = rows.where(is_near(F.xxhash64("key", "token")))
+    rows = placed.select("key", "key2", "first", "tokens", "size", entries).where(is_near(F.xxhash64("key", "token")))
+    rows = rows.withColumn("left", F.col("size") - F.col("at"))
     common = F.size(F.array_intersect("x.tokens", "y.tokens"))
     similar = may_match() & (F.col("x.first") < F.col("y.first")) & (9 * common >= 4 * (F.col("x.size") + F.col("y.size")))
     return rows.alias("y").join(rows.alias("x"), similar, "left_semi").select("key", "key2").distinct()
