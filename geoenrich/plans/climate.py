@@ -202,7 +202,8 @@ def seasonal_temperature_model(spark: SparkSession, tables_dir: str, anomaly_sig
     data leaves the JVM.  Every day from a cell's first to last observation
     gets a prediction; observed days get their residual and an anomaly flag
     when the residual exceeds ``anomaly_sigmas`` residual standard deviations.
-    Cells with fewer than four observed days are not modelled.
+    Cells whose days don't settle a curve (fewer than four, or all within a few days of
+    the year) are predicted by their plain mean.
     """
     obs = dated_cell_days(cell_days(spark, tables_dir)).where(F.col("avg_tmpr_C").isNotNull())
     omega = 2 * math.pi / 365.25
@@ -215,7 +216,7 @@ def seasonal_temperature_model(spark: SparkSession, tables_dir: str, anomaly_sig
         F.sum(c * c).alias("scc"), F.sum(s * s).alias("sss"), F.sum(c * s).alias("scs"),
         F.sum(y).alias("sy"), F.sum(y * c).alias("syc"), F.sum(y * s).alias("sys"),
         F.min("day_date").alias("first_day"), F.max("day_date").alias("last_day"),
-    ).where(F.col("n") >= 4)
+    )
 
     def det3(a, b, cc, d, e, f, g, h, i):
         return a * (e * i - f * h) - b * (d * i - f * g) + cc * (d * h - e * g)
@@ -224,12 +225,14 @@ def seasonal_temperature_model(spark: SparkSession, tables_dir: str, anomaly_sig
     scc, sss, scs = F.col("scc"), F.col("sss"), F.col("scs")
     sy, syc, sys_ = F.col("sy"), F.col("syc"), F.col("sys")
     det = det3(n, sc, ss, sc, scc, scs, ss, scs, sss)
+    settled = (F.col("n") >= 4) & (F.abs(det) > 1e-9)
     coef = sums.select(
-        "geohash", "first_day", "last_day", "n",
-        (det3(sy, sc, ss, syc, scc, scs, sys_, scs, sss) / det).alias("a"),
-        (det3(n, sy, ss, sc, syc, scs, ss, sys_, sss) / det).alias("b"),
-        (det3(n, sc, sy, sc, scc, syc, ss, scs, sys_) / det).alias("cs"),
-    ).where(F.abs(det) > 1e-9)
+        "geohash", "first_day", "last_day",
+        F.when(settled, F.col("n") - 3).otherwise(F.greatest(F.col("n") - 1, F.lit(1))).alias("freedom"),
+        F.when(settled, det3(sy, sc, ss, syc, scc, scs, sys_, scs, sss) / det).otherwise(sy / n).alias("a"),
+        F.when(settled, det3(n, sy, ss, sc, syc, scs, ss, sys_, sss) / det).otherwise(0.0).alias("b"),
+        F.when(settled, det3(n, sc, sy, sc, scc, syc, ss, scs, sys_) / det).otherwise(0.0).alias("cs"),
+    )
 
     days = coef.withColumn("day_date", F.explode(F.sequence("first_day", "last_day")))
     td = F.unix_date("day_date").cast("double") * omega
@@ -239,7 +242,7 @@ def seasonal_temperature_model(spark: SparkSession, tables_dir: str, anomaly_sig
     scored = days.join(obs.select("geohash", "day_date", "avg_tmpr_C"), ["geohash", "day_date"], "left")
     scored = scored.withColumn("residual_C", F.col("avg_tmpr_C") - F.col("predicted_C"))
     sigma = scored.groupBy("geohash").agg(
-        F.sqrt(F.sum(F.col("residual_C") * F.col("residual_C")) / (F.first("n") - 3)).alias("sigma_C")
+        F.sqrt(F.sum(F.col("residual_C") * F.col("residual_C")) / F.first("freedom")).alias("sigma_C")
     )
     out = scored.join(sigma, "geohash")
     return out.select(

@@ -124,6 +124,22 @@ def run_enrichment(spark: SparkSession, tables_dir: str, output_path: str) -> Da
     return read_partitioned(spark, output_path, ENRICHED_STORED_SCHEMA)
 
 
+def enrich_files(
+    spark: SparkSession, hotels_path: str, weather_path: str, answers_path: str, output_path: str, hotels_format: str = "csv"
+) -> DataFrame:
+    """The whole job from separate places: hotel exports (a glob of CSV files), weather and geocoder answers.
+
+    Empty text in the export counts as missing.  The target is replaced, written by
+    year/month/day, and returned as read back.
+    """
+    export = read_hotels(spark, hotels_path, hotels_format, multi_line=True)
+    export = export.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("Name", "Country", "City", "Address")})
+    tagged = checkpoint(tag_hotels(repair_coordinates(export, read_geocode_responses(spark, answers_path))))
+    kept = dedup_per_cell_day(tag_weather(read_weather(spark, weather_path)))
+    write_partitioned(join_readings_hotels(kept, tagged), output_path)
+    return read_partitioned(spark, output_path, ENRICHED_STORED_SCHEMA)
+
+
 def enrichment_output_path(spark: SparkSession, tables_dir: str) -> str:
     """Where the enrichment job run over ``tables_dir`` writes its output."""
     return job_path(spark, tables_dir, "enriched")
@@ -175,10 +191,11 @@ def latest_dates(spark: SparkSession, tables_dir: str, n: int = 7) -> list[str]:
 def enrich_days_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the enrichment output for the newest week of readings, replacing only those days.
 
-    The output folder is first built by the whole job when it does not exist yet.
+    The output folder is first built by the whole job unless a finished build is there;
+    Spark marks one with a ``_SUCCESS`` file, which a stopped build lacks.
     """
     target = enrichment_output_path(spark, tables_dir)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         run_enrichment(spark, tables_dir, target)

@@ -91,7 +91,8 @@ def fit_unit_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares line of Celsius over Fahrenheit across distinct, valid readings.
 
     Spark's covariance and variance aggregates merge partial moments stably,
-    so the fit is one partially combined aggregation.
+    so the fit is one partially combined aggregation.  Slope and intercept are
+    null if all Fahrenheit values are equal.
     """
     w = weather(spark, tables_dir).dropDuplicates()
     f, c = F.col("avg_tmpr_f"), F.col("avg_tmpr_C")
@@ -104,8 +105,8 @@ def fit_unit_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(c).alias("mean_c"),
         F.count(F.lit(1)).alias("rows"),
     )
-    slope = F.col("cov") / F.col("var_f")
-    r2 = F.when(F.col("var_c") > 0, F.col("cov") * F.col("cov") / (F.col("var_f") * F.col("var_c"))).otherwise(
+    slope = F.try_divide("cov", "var_f")
+    r2 = F.when(F.col("var_c") > 0, F.try_divide(F.col("cov") * F.col("cov"), F.col("var_f") * F.col("var_c"))).otherwise(
         F.lit(1.0)
     )
     return m.select(
@@ -125,14 +126,14 @@ def geohash_encode(spark: SparkSession, tables_dir: str, precision: int = 4) ->
 
 
 def approx_distinct_cells_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct cells per date with a HyperLogLog++ sketch (1% standard error).
+    """Estimated distinct cells per date with a HyperLogLog sketch (1% standard error, nearly exact for few cells).
 
     Each task keeps one small sketch per date, so the shuffle is tiny whatever
     the number of readings.
     """
     tagged = tag_weather(weather(spark, tables_dir)).where(F.col("wthr_date").isNotNull())
     return tagged.groupBy("wthr_date").agg(
-        F.approx_count_distinct("Weather_Geohash", 0.01).cast("double").alias("approx_cells")
+        F.hll_sketch_estimate(F.hll_sketch_agg("Weather_Geohash", 14)).cast("double").alias("approx_cells")
     )
 
 

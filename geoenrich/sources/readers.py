@@ -71,17 +71,24 @@ PATCH_SCHEMA = T.StructType(
 )
 
 
-def _reader(spark: SparkSession, schema: T.StructType, fmt: str):
+def _reader(spark: SparkSession, schema: T.StructType, fmt: str, multi_line: bool = False):
+    """CSV fields are quoted with doubled inner quotes; ``multi_line`` allows line breaks in them."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("mode", "PERMISSIVE")
+        reader = reader.options(header=True, mode="PERMISSIVE", quote='"', escape='"', multiLine=multi_line)
     return reader
 
 
-def read_hotels_source(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
-    """The hotel export as stored: Id as bigint, every other column as text."""
+def read_hotels_source(
+    spark: SparkSession, path: str | list[str], fmt: str = "parquet", multi_line: bool = False
+) -> DataFrame:
+    """The hotel export as stored: Id as bigint, every other column as text.
+
+    Set ``multi_line`` for CSV files whose fields hold line breaks; each such file is
+    read by one task, so export several.
+    """
     if fmt == "csv":
-        raw = _reader(spark, HOTEL_TEXT_SCHEMA, fmt).load(path)
+        raw = _reader(spark, HOTEL_TEXT_SCHEMA, fmt, multi_line).load(path)
         return raw.withColumn("Id", F.col("Id").try_cast("long"))
     return _reader(spark, HOTEL_SOURCE_SCHEMA, fmt).load(path)
 
@@ -96,22 +103,36 @@ def parse_hotels(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_hotels(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
+def read_hotels(
+    spark: SparkSession, path: str | list[str], fmt: str = "parquet", multi_line: bool = False
+) -> DataFrame:
     """Hotels in the fixed seven-column schema with numeric coordinates."""
-    return parse_hotels(read_hotels_source(spark, path, fmt))
+    return parse_hotels(read_hotels_source(spark, path, fmt, multi_line))
 
 
-def read_hotels_text(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
+def read_hotels_text(
+    spark: SparkSession, path: str | list[str], fmt: str = "parquet", multi_line: bool = False
+) -> DataFrame:
     """Hotels with every column as text, the way an untyped CSV read sees them."""
     if fmt == "csv":
-        return _reader(spark, HOTEL_TEXT_SCHEMA, fmt).load(path)
+        return _reader(spark, HOTEL_TEXT_SCHEMA, fmt, multi_line).load(path)
     raw = read_hotels_source(spark, path, fmt)
     return raw.select(*[F.col(c).cast("string").alias(c) for c in HOTEL_COLUMNS])
 
 
-def read_weather(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
-    """Weather readings in the fixed eight-column schema, columns bound by name."""
-    return _reader(spark, WEATHER_SCHEMA, fmt).load(path).select(*WEATHER_COLUMNS)
+def read_weather(
+    spark: SparkSession, path: str | list[str], fmt: str = "parquet", recursive: bool = False
+) -> DataFrame:
+    """Weather readings in the fixed eight-column schema, columns bound by name.
+
+    A folder may be partitioned (``month=08``), which fills those columns.  Set
+    ``recursive`` for plain subfolders; folder names then fill no column.  A path
+    without any file is an error.
+    """
+    readings = _reader(spark, WEATHER_SCHEMA, fmt).option("recursiveFileLookup", recursive).load(path)
+    if not readings.inputFiles():
+        raise FileNotFoundError(f"no {fmt} files in {path}; plain subfolders need recursive=True")
+    return readings.select(*WEATHER_COLUMNS)
 
 
 def read_geocode_responses(spark: SparkSession, path: str | list[str]) -> DataFrame:
