@@ -88,7 +88,7 @@ class ContextTrees:
             state[keep] = np.arange(len(keep)) + len(table)
             table = np.concatenate([table, np.where(counts > 0, counts / np.maximum(whole, 1), escaped)])
         self.state = state
-        self.bits = (-np.log2(table)).astype(np.float32).reshape(-1, len(langs))
+        self.bits = (-np.log2(table)).astype(np.float32).reshape(len(table) * SYMBOLS, len(langs))
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits that each language's tree needs for each text."""
