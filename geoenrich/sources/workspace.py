@@ -10,11 +10,16 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("hotels", "weather", "geocode_responses", "coordinate_patches")
 
+#: Makes Spark delete a statement's shuffle files when it ends, not when the driver's memory is next cleaned.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
@@ -66,7 +71,38 @@ def checkpoint(df: DataFrame) -> DataFrame:
     runs once (no second pass to write the checkpoint), and the read-back gives
     the planner exact sizes for its join choices.
     """
+    return _write_table(df, work_path(df.sparkSession, "materialized", uuid.uuid4().hex))
+
+
+def _write_table(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = work_path(spark, "materialized", uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``checkpoint`` for tables that only the steps inside the ``with`` block read.
+
+    At the end of the block the tables are emptied, which frees their space.  What the
+    block hands on must be written by ``checkpoint`` before.
+    """
+    paths = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        paths.append(work_path(spark, "materialized", uuid.uuid4().hex))
+        return _write_table(df, paths[-1])
+
+    try:
+        yield keep
+    finally:
+        for path in paths:
+            spark.range(0).write.mode("overwrite").parquet(path)
