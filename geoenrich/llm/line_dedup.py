@@ -8,9 +8,10 @@ that all lines follow.  That is used twice.  First, under the order of the token
 to find the few lines that can have a partner at all: this needs only that fifth.
 Then, among those lines, tokens are counted in a sketch and ordered by rarity, and lines are joined on
 the tokens of their prefix, under bounds on their lengths and on the places of the
-shared token, with the similarity itself as the last condition.  The join looks for one
-earlier match per line and stops there, so large groups of near copies do not
-produce all their pairs.
+shared token, with the similarity itself as the last condition.  Each line is first
+compared with its likeliest earlier partner, which settles most near copies; for the
+rest the join looks for one earlier match and stops there.  So large groups of near
+copies do not produce all their pairs.
 
 Everything runs as DataFrame functions.
 """
@@ -22,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.sources.workspace import checkpoint
+from geoenrich.sources.workspace import checkpoint, passing_tables
 
 RUN = 5
 #: Bits of the membership maps; they stay this size however much is put in.
@@ -99,33 +100,79 @@ def by_rarity(tokens: str, classes: bytes) -> Column:
 def lines_with_earlier_match(documents: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """The ``key`` and ``key2`` of every different line that is similar to an earlier one."""
     tokens = lines.select("key", F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b")
-    is_shared = membership(shared.select("token"))
-    is_candidate = membership(tokens.where(is_shared(F.col("token"))).select("key").distinct())
+    is_candidate = membership(with_shared_token(tokens).select("key").distinct())
 
     texts = split_lines(documents).where(is_candidate(F.col("key")))
     first = firsts.where(is_candidate(F.col("key"))).select("key", "key2", "first")
-    found = texts.join(first, ["key", "key2"]).where(F.struct("doc_id", "line_no").eqNullSafe(F.col("first")))
-    found = checkpoint(add_tokens(found.dropDuplicates(["key", "key2"])).select("key", "key2", "first", "tokens"))
+    with passing_tables(documents.sparkSession) as keep:
+        found = texts.join(first, ["key", "key2"]).where(F.struct("doc_id", "line_no").eqNullSafe(F.col("first")))
+        found = keep(add_tokens(found.dropDuplicates(["key", "key2"])).select("key", "key2", "first", "tokens"))
+        entries = keep(with_shared_token(keep(prefix_entries(found))))
+        likely = keep(similar_to_likely_partner(entries, found))
+        others = similar_to_any(entries.join(likely, ["key", "key2"], "left_anti"), entries, found, keep)
+        return checkpoint(likely.unionByName(others))
 
+
+def with_shared_token(entries: DataFrame) -> DataFrame:
+    """The rows of ``entries`` whose ``token`` also occurs under another ``key``."""
+    shared = entries.groupBy("token").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b")
+    shared = checkpoint(shared.select("token"))
+    # The map rules out most rows before the join moves any.
+    return entries.where(membership(shared)(F.col("token"))).join(shared, "token", "left_semi")
+
+
+def prefix_entries(found: DataFrame) -> DataFrame:
+    """One row per line and token of its prefix, the tokens ordered by rarity.
+
+    ``size`` counts the line's tokens, ``left`` those from this one on.
+    """
     ordered = by_rarity("tokens", token_classes(found))
-    prefix = F.slice(ordered, F.lit(1), prefix_size(F.size("tokens")))
-    placed = found.withColumns({"size": F.size("tokens"), "prefix": prefix})
-    entries = F.posexplode("prefix").alias("at", "token")
-    light = checkpoint(placed.drop("tokens"))
-    shared = light.select("key", F.explode("prefix").alias("token")).groupBy("token")
-    is_shared = membership(shared.agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("token"))
-    light = light.select("key", "key2", "first", "size", entries).where(is_shared(F.col("token")))
-    light = light.withColumn("left", F.col("size") - F.col("at"))
-
-    # Lengths and places alone rule out most lines; the others' tokens are then worth moving.
-    near = light.alias("y").join(light.alias("x"), may_match(), "left_semi").select(F.xxhash64("y.key", "y.token").alias("value"))
-    is_near = membership(near)
-    rows = placed.select("key", "key2", "first", "tokens", "size", entries).where(is_near(F.xxhash64("key", "token")))
-    rows = rows.withColumn("left", F.col("size") - F.col("at"))
-    common = F.size(F.array_intersect("x.tokens", "y.tokens"))
-    similar = may_match() & (F.col("x.first") < F.col("y.first")) & (9 * common >= 4 * (F.col("x.size") + F.col("y.size")))
-    return rows.alias("y").join(rows.alias("x"), similar, "left_semi").select("key", "key2").distinct()
+    size = F.size("tokens")
+    prefix = F.slice(ordered, F.lit(1), prefix_size(size))
+    entries = found.select("key", "key2", "first", size.alias("size"), F.posexplode(prefix).alias("at", "token"))
+    return entries.select("key", "key2", "first", "size", "token", (F.col("size") - F.col("at")).alias("left"))
+
+
+def with_tokens(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """Add the tokens of the line ``name`` (a column of ``key`` and ``key2``) as ``name_tokens``."""
+    sets = found.select(F.struct("key", "key2").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+    return rows.join(sets, name)
+
+
+def is_similar() -> Column:
+    """Whether the Jaccard similarity of ``x_tokens`` and ``y_tokens`` is at least 0.8."""
+    return 9 * F.size(F.array_intersect("x_tokens", "y_tokens")) >= 4 * (F.size("x_tokens") + F.size("y_tokens"))
+
+
+def similar_to_likely_partner(entries: DataFrame, found: DataFrame) -> DataFrame:
+    """Lines similar to one earlier line: of the first lines with each token of their prefix, the most frequent.
+
+    This settles most near copies at one comparison each, however many copies there are.
+    """
+    line = F.struct("key", "key2")
+    earliest = entries.groupBy("token").agg(F.min(F.struct("first", "key", "key2", "size")).alias("e"))
+    fits = (F.col("e.first") < F.col("first")) & (5 * F.least("size", "e.size") >= 4 * F.greatest("size", "e.size"))
+    pairs = entries.join(earliest, "token").where(fits).select(line.alias("y"), F.struct("e.key", "e.key2").alias("x"))
+    pairs = pairs.groupBy("y", "x").count().groupBy("y").agg(F.max_by("x", F.struct("count", "x")).alias("x"))
+    return with_tokens(with_tokens(pairs, found, "x"), found, "y").where(is_similar()).select("y.key", "y.key2")
+
+
+def similar_to_any(
+    entries: DataFrame, earlier: DataFrame, found: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Lines of ``entries`` similar to any earlier line.
+
+    Lengths and places alone rule out most lines; only the others' tokens are moved.
+    """
+    may_remove = may_match() & (F.col("x.first") < F.col("y.first"))
+    near = keep(entries.alias("y").join(earlier.alias("x"), may_remove, "left_semi"))
+    partners = keep(earlier.alias("x").join(near.alias("y"), may_remove, "left_semi"))
+    line = F.struct("key", "key2")
+    is_needed = membership(near.select("key").union(partners.select("key")).distinct())
+    needed = found.where(is_needed(F.col("key")))
+    y = with_tokens(near.withColumn("y", line), needed, "y")
+    x = with_tokens(partners.withColumn("x", line), needed, "x")
+    return y.alias("y").join(x.alias("x"), may_remove & is_similar(), "left_semi").select("key", "key2").distinct()
 
 
 def may_match() -> Column:
