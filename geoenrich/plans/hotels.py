@@ -16,6 +16,7 @@ from geoenrich.operators.hotel_checks import (
     quarantine_hotels,
     upsert_master,
 )
+from geoenrich.operators.hotel_history import hotel_versions
 from geoenrich.operators.repair import apply_patches, coordinate_sources, repair_coordinates
 from geoenrich.plans.enrichment import hotels, repaired_hotels, responses
 from geoenrich.sources.readers import (
@@ -348,3 +349,25 @@ def upsert_hotel_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = spark.read.schema(export.schema).parquet(f"{path}/v1")
     upsert_master(first, export).write.mode("overwrite").parquet(f"{path}/v2")
     return spark.read.schema(export.schema).parquet(f"{path}/v2")
+
+
+def hotel_master_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every version of each hotel in the export history (``hotel_exports``) with its time span."""
+    path = job_path(spark, tables_dir, "hotel_history")
+    versions = hotel_versions(spark.read.parquet(table_path(tables_dir, "hotel_exports")))
+    versions.write.mode("overwrite").parquet(path)
+    return spark.read.schema(versions.schema).parquet(path)
+
+
+HOTEL_HISTORY_SQL = """WITH lines AS (
+  SELECT * FROM hotel_exports WHERE Id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY Id, exported_at ORDER BY line_id DESC) = 1),
+opened AS (
+  SELECT * FROM lines WINDOW w AS (PARTITION BY Id ORDER BY exported_at)
+  QUALIFY lag(line_id) OVER w IS NULL
+       OR Name IS DISTINCT FROM lag(Name) OVER w OR Country IS DISTINCT FROM lag(Country) OVER w
+       OR City IS DISTINCT FROM lag(City) OVER w OR Address IS DISTINCT FROM lag(Address) OVER w
+       OR Latitude IS DISTINCT FROM lag(Latitude) OVER w OR Longitude IS DISTINCT FROM lag(Longitude) OVER w)
+SELECT Id, CAST(row_number() OVER w AS INTEGER) AS version, Name, Country, City, Address, Latitude, Longitude,
+       exported_at AS valid_from, lead(exported_at) OVER w AS valid_to
+FROM opened WINDOW w AS (PARTITION BY Id ORDER BY exported_at)"""

@@ -10,6 +10,7 @@ from geoenrich.functions import sqltext
 from geoenrich.functions.geohash import geohash
 from geoenrich.operators.cells import cell_day_average, clean_readings, tag_weather
 from geoenrich.operators.weather_checks import date_mismatches, quarantine_weather, unit_mismatches
+from geoenrich.operators.weather_repair import repair_readings
 from geoenrich.plans.enrichment import weather
 from geoenrich.sources.readers import (
     PARTITION_COLUMNS,
@@ -31,6 +32,14 @@ def load_weather_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather(spark, tables_dir)
 
 
+def repair_weather_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mend dates, longitudes and temperatures of the readings and write the mended table."""
+    path = job_path(spark, tables_dir, "mended_weather")
+    mended = repair_readings(weather(spark, tables_dir))
+    mended.write.mode("overwrite").parquet(path)
+    return spark.read.schema(mended.schema).parquet(path)
+
+
 def write_weather_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the readings by year/month/day, replacing the target, and read them back."""
     path = job_path(spark, tables_dir, "weather_by_day")
@@ -223,3 +232,26 @@ SELECT regr_slope(avg_tmpr_C, avg_tmpr_f) AS slope, regr_intercept(avg_tmpr_C, a
 
 POINT_CELLS_SQL = f"""SELECT lat, lng, 4 AS precision, {sqltext.geohash_sql('lat', 'lng')} AS geohash
 FROM (SELECT DISTINCT lat, lng FROM weather) p"""
+
+MENDED_READINGS_SQL = """WITH t AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(wthr_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(wthr_date AS DATE) END AS written,
+         try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS from_parts,
+         CASE WHEN avg_tmpr_f <> -999.9 AND NOT isnan(avg_tmpr_f) THEN avg_tmpr_f END AS f,
+         CASE WHEN avg_tmpr_C <> -999.9 AND NOT isnan(avg_tmpr_C) THEN avg_tmpr_C END AS c
+  FROM weather),
+m AS (
+  SELECT *,
+         CASE WHEN lng > 180 AND lng <= 540 THEN lng - 360 WHEN lng < -180 AND lng >= -540 THEN lng + 360 ELSE lng END AS new_lng,
+         coalesce(f, c * 9 / 5 + 32) AS new_f,
+         CASE WHEN f IS NULL OR abs(c - (f - 32) * 5 / 9) <= 0.06 THEN c ELSE (f - 32) * 5 / 9 END AS new_c,
+         CASE WHEN written IS NULL AND from_parts IS NOT NULL THEN strftime(from_parts, '%Y-%m-%d') ELSE wthr_date END AS new_date,
+         CAST(coalesce(year(written), year) AS INTEGER) AS new_year,
+         CAST(coalesce(month(written), month) AS INTEGER) AS new_month,
+         CAST(coalesce(day(written), day) AS INTEGER) AS new_day
+  FROM t)
+SELECT new_lng AS lng, lat, new_f AS avg_tmpr_f, new_c AS avg_tmpr_C, new_date AS wthr_date,
+       new_year AS year, new_month AS month, new_day AS day,
+       (new_lng, new_f, new_c, new_date, new_year, new_month, new_day)
+         IS DISTINCT FROM (lng, avg_tmpr_f, avg_tmpr_C, wthr_date, year, month, day) AS changed
+FROM m"""

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("hotels", "weather", "geocode_responses", "coordinate_patches")
+TABLES = ("hotels", "weather", "geocode_responses", "coordinate_patches", "hotel_exports")
 
 
 def data_root() -> str:
