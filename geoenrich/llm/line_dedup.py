@@ -1,7 +1,8 @@
 """Removes lines that repeat earlier lines: an exact set-similarity join.
 
-A line's tokens are its runs of five words.  A line goes if an earlier one, by document
-id and line number, is equal or has a Jaccard similarity of at least 0.8.
+A line goes if an earlier one, by document id and line number, is equal or has a Jaccard
+similarity of at least 0.8.  Equal lines are found at any length by a 128-bit key of their
+text.  Similarity compares tokens, a line's runs of five words; lines of fewer words have none.
 
 Two similar lines share a token among the first fifth of their tokens, under any order
 that all lines follow.  That is used twice.  First, under the order of the token hashes,
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 from geoenrich.sources.workspace import checkpoint, passing_tables
 
+#: What parts words: ASCII white space.
+SPACE = r"[\x20\x09-\x0D]+"
 RUN = 5
 #: Bits of the membership maps; they stay this size however much is put in.
 MAP_BITS = 1 << 24
@@ -37,7 +40,7 @@ def add_tokens(lines: DataFrame) -> DataFrame:
     shifted = lambda of, by: F.slice(of, F.lit(by + 1), F.greatest(F.size(of) - by, F.lit(0)))
     cut = lambda of, by: F.slice(of, F.lit(1), F.greatest(F.size(of) - by, F.lit(0)))
     join = lambda a, b: F.zip_with(a, b, lambda x, y: F.xxhash64(x, y))
-    lines = lines.withColumn("one", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
+    lines = lines.withColumn("one", F.transform(F.array_remove(F.split("line", SPACE), ""), lambda w: F.xxhash64(w)))
     lines = lines.withColumn("two", join(cut("one", 1), shifted("one", 1)))
     lines = lines.withColumn("four", join(cut("two", 2), shifted("two", 2)))
     lines = lines.withColumn("tokens", F.array_distinct(join(cut("four", 1), shifted("one", RUN - 1))))
@@ -45,9 +48,9 @@ def add_tokens(lines: DataFrame) -> DataFrame:
 
 
 def split_lines(documents: DataFrame) -> DataFrame:
-    """One row per line of at least five words: its place, its text and a 128-bit key of the text."""
+    """One row per line that isn't blank: its place, its text and a 128-bit key of the text."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= RUN - 1)
+    lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     return lines.withColumns({"key": F.xxhash64("line"), "key2": F.xxhash64("line", F.lit(1))})
 
 
@@ -189,8 +192,13 @@ def may_match() -> Column:
     )
 
 
+def line_mark(line_no: Column, key: Column) -> Column:
+    """A line's number, with 32 bits of its key below it to tell apart rows that share a ``doc_id``."""
+    return F.shiftleft(line_no.cast("long"), 32).bitwiseOR(key.bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Per document with repeated lines, ``doc_id`` and ``removed``: the lines' numbers and keys."""
+    """Per document with repeated lines, ``doc_id`` and ``removed``: the lines' marks."""
     lines = add_tokens(split_lines(documents)).select(
         "doc_id", "line_no", "key", "key2",
         F.slice(F.sort_array("tokens"), F.lit(1), prefix_size(F.size("tokens"))).alias("prefix"),
@@ -202,14 +210,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     marks = firsts.join(similar, ["key", "key2"], "left").where("similar or n > 1").select("key", "key2", "first", "similar")
     again = F.col("similar").isNotNull() | ~F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))
     removed = lines.drop("prefix").join(checkpoint(marks), ["key", "key2"]).where(again)
-    return removed.groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "key")).alias("removed"))
+    return removed.groupBy("doc_id").agg(F.collect_set(line_mark(F.col("line_no"), F.col("key"))).alias("removed"))
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents with their repeated lines taken out of ``text``, and ``lines_removed``.
 
-    Lines of fewer than five words (parted by spaces) always stay.  A document of which
-    nothing is left keeps its row with an empty text; null texts stay null.  Rows that
+    Blank lines always stay; lines of fewer than five words go only if an earlier one is
+    equal.  A document of which nothing is left keeps its row with an empty text; null texts stay null.  Rows that
     share a ``doc_id`` have the same place in the order and don't remove each other's
     lines at the same line number.  Other columns are passed on; one named ``lines_removed`` is replaced.
     """
@@ -219,9 +227,12 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     may_change = membership(removed.select(F.xxhash64("_doc_id")))(F.xxhash64("doc_id"))
     same = documents.where(~may_change).select(*own, F.lit(0).alias("lines_removed"))
     joined = documents.where(may_change).join(removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
-    number = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), F.xxhash64(line).alias("key"), line.alias("line")))
-    kept = F.filter(number, lambda x: ~F.array_contains("_removed", F.struct(x["line_no"].alias("line_no"), x["key"].alias("key"))))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
-    count = F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed"))
+    # Sets of marks are subtracted by hashing, so texts with many removed lines take no longer per line.
+    joined = joined.withColumn("_lines", F.split("text", "\n"))
+    marks = F.transform("_lines", lambda line, i: line_mark(i, F.xxhash64(line)))
+    joined = joined.withColumn("_kept", F.array_except(marks, "_removed"))
+    left = F.transform("_kept", lambda mark: F.get("_lines", F.shiftright(mark, 32).cast("int")))
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    count = F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_lines") - F.size("_kept"))
     changed = joined.select(*(text.alias("text") if c == "text" else F.col(c) for c in own), count.alias("lines_removed"))
     return same.unionByName(changed)

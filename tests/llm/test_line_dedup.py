@@ -1,23 +1,26 @@
 """Removed lines against a comparison of every line with all earlier ones."""
 
 import random
+import re
 
 from geoenrich.llm.line_dedup import remove_repeated_lines
 
 
 def shingles(line):
-    words = line.split(" ")
+    words = [word for word in re.split(r"[ \t\v\f\r]+", line) if word]
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
 def expected(documents):
-    seen, out = [], {}
+    seen, same, out = [], set(), {}
     for doc, text in sorted(documents, key=lambda d: d[0]):
         kept = []
         for line in (text or "").split("\n"):
             tokens = shingles(line)
-            if not tokens or not any(5 * len(tokens & t) >= 4 * len(tokens | t) for t in seen):
+            similar = tokens and any(5 * len(tokens & t) >= 4 * len(tokens | t) for t in seen)
+            if not line.strip(" \t\v\f\r") or not (line in same or similar):
                 kept.append(line)
+            same.add(line)
             if tokens:
                 seen.append(tokens)
         out[doc] = None if text is None else "\n".join(kept)
@@ -40,6 +43,14 @@ def test_same_as_comparing_all_lines(spark):
     assert len(rows) == len(documents) and all(r.removed == 1 for r in rows)
 
 
+def test_short_lines_and_words_parted_by_tabs_or_not_at_all(spark):
+    short, tabs, unparted = "Read more", "\t".join("abcdefghijklmnopqrst"), "今天天气很好，我们去公园散步。"
+    first = "\n".join([short, "", tabs, unparted, " \t"])
+    later = "\n".join([unparted, "", "Read  more", tabs + "\tu", short, " \t", "new"])
+    rows = remove_repeated_lines(spark.createDataFrame([(1, first), (2, later)], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in rows} == {1: (first, 0), 2: ("\nRead  more\n \t\nnew", 3)}
+
+
 def test_rows_without_or_with_equal_ids(spark):
     line = "one two three four five six"
     rows = remove_repeated_lines(spark.createDataFrame([(None, line), (1, line), (1, line), (2, f"x\n{line}")], "doc_id long, text string"))
