@@ -2,8 +2,9 @@
 
 Texts are measured (symbols, word length, repeated lines and word runs).  Mergeable KLL
 quantile sketches of each measure are built per language and source, and a text is
-dropped where a measure lies far outside its group's middle half.  Groups too small to
-judge by themselves use the merged sketches of their language, or of all texts.
+dropped where a measure lies far outside its group's middle half.  The fewer texts a group
+has, the more its quartiles are drawn towards those of its language, and these towards
+those of all texts.  There every source has a say that its size raises only up to a bound.
 
 Everything runs as DataFrame functions.
 """
@@ -25,7 +26,10 @@ MEASURES = {
     "repeat_share": (0.05, 5.0),
     "dup_line_share": (0.08, 5.0),
 }
-SMALL_GROUP = 200
+#: A group of so many texts counts as much as what it is blended with.
+EVEN_GROUP = 200
+#: With how many evenly spaced values a source takes part in its language's quartiles at most.
+POINTS = 20
 
 
 def repeated_run_words(ordered: str) -> Column:
@@ -85,6 +89,33 @@ def add_shares(measured: DataFrame) -> DataFrame:
     })
 
 
+def quantile(sketch: str | Column, rank: float) -> Column:
+    return F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
+
+
+def blend(n: str, own: Column, wider: Column) -> Column:
+    """``own``, drawn towards ``wider`` the more the fewer texts (``n``) it rests on."""
+    weight = F.col(n) / (F.col(n) + EVEN_GROUP)
+    return weight * own + (1 - weight) * wider
+
+
+def language_sketches(sketches: DataFrame) -> DataFrame:
+    """Per ``lang`` its number of texts ``n_wide`` and a sketch of each measure over its sources.
+
+    A source takes part with 1 to ``POINTS`` evenly spaced values, more for more texts, so
+    that one very large source doesn't set its language's quartiles alone.
+    """
+    points = F.ceil(POINTS * F.col("n") / (F.col("n") + EVEN_GROUP)).cast("int")
+    ranks = F.array(*(F.lit((i + 0.5) / POINTS) for i in range(POINTS)))
+    values = sketches.select("lang", "n", points.alias("points"), *(F.kll_sketch_get_quantile_double(m, ranks).alias(m) for m in MEASURES))
+    values = values.select("*", F.explode(F.sequence(F.lit(0), F.col("points") - 1)).alias("i"))
+    at = F.floor((F.col("i") + 0.5) * POINTS / F.col("points")).cast("int")
+    return values.groupBy("lang").agg(
+        F.sum(F.when(F.col("i") == 0, F.col("n"))).alias("n_wide"),
+        *(F.kll_sketch_agg_double(F.get(m, at)).alias(f"{m}_wide") for m in MEASURES),
+    )
+
+
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """The lowest and highest normal value of each measure for each ``lang`` and ``source``.
 
@@ -94,16 +125,16 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     sketches = good.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)
     )
-    merged = [F.kll_merge_agg_double(m).alias(f"{m}_wide") for m in MEASURES]
     sketches = checkpoint(sketches)
-    by_lang = sketches.groupBy("lang").agg(F.sum("n").alias("n_wide"), *merged)
-    every = sketches.agg(*(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)).first()
+    by_lang = checkpoint(language_sketches(sketches))
+    every = by_lang.agg(*(F.kll_merge_agg_double(f"{m}_wide").alias(m) for m in MEASURES)).first()
     joined = sketches.join(by_lang.withColumnRenamed("lang", "of_lang"), F.col("lang").eqNullSafe(F.col("of_lang")))
     limits = []
     for name, (least, far) in MEASURES.items():
-        sketch = F.when(F.col("n") >= SMALL_GROUP, F.col(name)).when(F.col("n_wide") >= SMALL_GROUP, F.col(f"{name}_wide"))
-        sketch = sketch.otherwise(F.lit(every[name]))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (
+            blend("n", quantile(name, q), blend("n_wide", quantile(f"{name}_wide", q), quantile(F.lit(every[name]), q)))
+            for q in (0.25, 0.75)
+        )
         spread = far * F.greatest(high - low, F.lit(least))
         limits += [(low - spread).alias(f"{name}_low"), (high + spread).alias(f"{name}_high")]
     return joined.select("lang", "source", *limits)

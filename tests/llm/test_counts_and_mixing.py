@@ -9,7 +9,7 @@ import sentencepiece
 
 import corpus_pipeline
 from geoenrich.llm.mixing import mix_sources
-from geoenrich.llm.quality_rules import judge_quality
+from geoenrich.llm.quality_rules import MEASURES, adaptive_limits, judge_quality
 from geoenrich.llm.token_counts import count_tokens
 
 ODD = [None, "", "  ", " a b  c ", "▁ a ▁b", "a \n b", "<s> x </s>", "日本 語 😀", "z" * 20_000, "a b " * 20_000]
@@ -45,6 +45,19 @@ def test_rules_as_counted_in_plain_python(spark):
         assert r.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_limits_follow_the_size_of_a_group_smoothly(spark):
+    sizes = {"huge": (9_000, 0.0), "b": (300, 1.0), "c": (300, 1.0), "d": (300, 1.0), "few": (199, 0.5), "more": (200, 0.5), "one": (1, 0.5)}
+    rows = [("en", source, False, *[value] * len(MEASURES)) for source, (n, value) in sizes.items() for _ in range(n)]
+    measured = spark.createDataFrame(rows, ["lang", "source", "base_failed", *MEASURES])
+    limits = {r.source: r for r in adaptive_limits(measured).collect()}
+    assert limits.keys() == sizes.keys()
+    for name in MEASURES:
+        for end in (f"{name}_low", f"{name}_high"):
+            assert abs(limits["few"][end] - limits["more"][end]) < 0.02
+        # The texts of one very large source don't outweigh three other sources.
+        assert limits["one"][f"{name}_high"] > 1
+
+
 def test_mix_meets_its_weights(spark):
     rows = [(i, "x" * 10, "big" if i % 4 else None, 7) for i in range(8_000)] + [(None, None, "empty", 7), (1, "", "empty", 7)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, copy int")
