@@ -36,16 +36,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Rows without an id stay; of rows that share an id, one stays.
+    Rows without an id stay.  Rows that share an id are told apart by their texts, so
+    each different text counts as a document of its own.
     """
-    groups = simhash.near_duplicate_groups(docs)
-    gone = checkpoint(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    twice = checkpoint(groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    key = F.struct("doc_id", F.xxhash64("text").alias("a"), F.xxhash64("text", F.lit(1)).alias("b"))
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), key))
+    groups = simhash.near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    groups = checkpoint(groups.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("_key"), "component_id"))
+    gone = checkpoint(groups.where(F.col("_key") != F.col("component_id")).select("_key"))
+    kept = keyed.join(gone, "_key", "left_anti")
+    twice = checkpoint(groups.groupBy("_key").count().where("count > 1").select("_key"))
     if twice.isEmpty():
-        return kept
-    single = kept.join(twice, "doc_id", "left_anti").select(*docs.columns)
-    return single.unionByName(kept.join(twice, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+        return kept.select(*docs.columns)
+    single = kept.join(twice, "_key", "left_anti").select(*docs.columns)
+    return single.unionByName(kept.join(twice, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -77,3 +77,10 @@ def test_corpus_stages_take_odd_rows(spark, tmp_path):
         kept = stage(spark, documents, str(tmp_path))
         assert kept.columns == documents.columns and 0 < kept.count() <= documents.count(), name
         assert stage(spark, documents.limit(0), str(tmp_path)).isEmpty(), name
+
+
+def test_different_texts_with_one_id_are_kept_apart(spark):
+    a, b, c = (" ".join(f"{letter}{i * i}" for i in range(60)) for letter in "abc")
+    rows = [(1, a), (2, a), (2, b), (2, c), (3, c), (4, None), (5, ""), (None, a), (2, b)]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, a), (1, a), (2, b), (2, c), (4, None)]
