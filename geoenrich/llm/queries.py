@@ -6,14 +6,16 @@ it says so, ``labels.parquet`` or ``benchmark.parquet``) and covers the whole ta
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.llm import (
-    decontamination, language_id, line_dedup, mixing, personal_data, quality_classifier, quality_rules, simhash, token_counts, toxicity,
+    decontamination, exact_dedup, language_id, line_dedup, mixing, personal_data, quality_classifier, quality_rules, simhash, token_counts, toxicity,
 )
 from geoenrich.llm.samples import id_fold, labelled_sample
-from geoenrich.sources.workspace import table_path
+from geoenrich.sources.workspace import checkpoint, table_path
 
 QUALITY_SAMPLE = 4_000
 TOXICITY_SAMPLE = 12_000
@@ -111,3 +113,23 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines that repeat earlier ones: ``doc_id, text, lines_removed``."""
     return line_dedup.remove_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact copies among all documents: ``doc_id, keep_id, group_size, kept, text_sha256``.
+
+    The upper half of the ids goes into an index first, then the rest, as if it were the
+    next batch.  So of equal texts the one with the largest id stays.
+    """
+    digests = exact_dedup.text_digests(read(spark, tables_dir, "documents"))
+    ends = digests.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
+    is_new = F.coalesce(F.col("doc_id") > ((ends["low"] or 0) + (ends["high"] or 0)) // 2, F.lit(False))
+    index = f"document_digests_{uuid.uuid4().hex}"
+    exact_dedup.create_index(spark, index, digests.schema["doc_id"].dataType.simpleString())
+    try:
+        for batch in (digests.where(is_new), digests.where(~is_new)):
+            exact_dedup.add_to_index(batch, index)
+        found = checkpoint(exact_dedup.find_copies(digests, index))
+    finally:
+        spark.sql(f"DROP TABLE {index}")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
