@@ -23,10 +23,12 @@ from geoenrich.llm.textbuffers import by_bytes, keyed_schema, text_buffer
 
 UNKNOWN = "und"
 #: Symbol of each byte: 0 for all that isn't part of a word, then a-z, then the non-ASCII bytes.
-SYMBOL = np.zeros(256, dtype=np.int64)
+SYMBOL = np.zeros(256, dtype=np.int32)
 SYMBOL[0x61:0x7B] = np.arange(1, 27)
 SYMBOL[0x80:] = np.arange(27, 155)
 SYMBOLS = 155
+#: Bytes whose costs are summed at once.
+SUMMED = 1 << 20
 
 
 def context_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,9 +37,9 @@ def context_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     What comes before a text's start counts as symbol 0.
     """
     sym = SYMBOL[data]
-    context = np.zeros(len(sym), dtype=np.int64)
+    context = np.zeros(len(sym), dtype=np.int32)
     for back, weight in ((1, 1), (2, SYMBOLS), (3, SYMBOLS**2)):
-        before = np.zeros(len(sym), dtype=np.int64)
+        before = np.zeros(len(sym), dtype=np.int32)
         before[back:] = sym[:-back] if len(sym) > back else sym[:0]
         for k in range(back):
             at = offsets[:-1] + k
@@ -53,7 +55,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = text_buffer(batch.column("text"))
         sym, context = context_codes(data, offsets)
         of = np.repeat(langs.indices.to_numpy(zero_copy_only=False), np.diff(offsets))
-        grams, n = np.unique((of * SYMBOLS**3 + context) * SYMBOLS + sym, return_counts=True)
+        grams, n = np.unique((of.astype(np.int64) * SYMBOLS**3 + context) * SYMBOLS + sym, return_counts=True)
         yield pa.RecordBatch.from_arrays(
             [langs.dictionary.take(pa.array(grams // SYMBOLS**4)), pa.array(grams % SYMBOLS**4), pa.array(n)],
             names=["lang", "gram", "n"],
@@ -93,10 +95,14 @@ class ContextTrees:
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits that each language's tree needs for each text."""
         sym, context = context_codes(data, offsets)
-        rows = self.state[context].astype(np.int64) * SYMBOLS + sym
-        ends = np.zeros((len(data) + 1, len(self.langs)))
-        np.cumsum(self.bits[rows], axis=0, out=ends[1:], dtype=np.float64)
-        return ends[offsets[1:]] - ends[offsets[:-1]]
+        total = np.zeros((len(offsets) - 1, len(self.langs)))
+        for start in range(0, len(data), SUMMED):
+            rows = self.state[context[start : start + SUMMED]].astype(np.int64) * SYMBOLS + sym[start : start + SUMMED]
+            ends = np.zeros((len(rows) + 1, len(self.langs)))
+            np.cumsum(self.bits[rows], axis=0, out=ends[1:], dtype=np.float64)
+            inside = np.clip(offsets - start, 0, len(rows))
+            total += ends[inside[1:]] - ends[inside[:-1]]
+        return total
 
 
 def train(documents: DataFrame, learn: Column, texts_per_lang: int = 1000, contexts: int = 8000) -> ContextTrees:
@@ -124,7 +130,7 @@ def identify_language(documents: DataFrame, trees: ContextTrees) -> DataFrame:
     """Per document ``doc_id, lang_pred, score``.
 
     ``score`` is the winner's share of the summed probabilities per symbol.  A
-    text that is null or has no letter gives ``und`` with score 0; so does every text if
+    text that is null or has no letter gives ``und`` with score 0, equal languages the first by name; so does every text if
     nothing was learned.  Repeated rows stay repeated; other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(trees)

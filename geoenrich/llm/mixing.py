@@ -2,7 +2,7 @@
 
 Each source gets a mean repetition rate that brings its share of the text to its target
 weight.  Each document draws its number of copies from a Poisson distribution with that
-mean, by inverting the distribution at a hash of its id, so a rerun or a lost task
+mean, by inverting the distribution at a hash of its id and text, so a rerun or a lost task
 draws the same.  The copies are spread over all partitions in random order.
 """
 
@@ -56,9 +56,9 @@ def mix_sources(
     rates = checkpoint(source_rates(documents, weights, power)).withColumnsRenamed({"source": "_source", "sums": "_sums"})
     own = [c for c in documents.columns if c != "copy"]
     joined = documents.select(own).join(rates.drop("rate"), F.col("source").eqNullSafe(F.col("_source")))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / float(1 << 53)
     copies = F.size(F.filter("_sums", lambda s: s <= draw))
     drawn = joined.withColumn("_copies", F.when(F.col("_sums").isNull(), 0).otherwise(copies)).where(F.col("_copies") > 0)
     spread = drawn.select(*own, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
-    place = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
+    place = F.xxhash64("doc_id", "text", "copy", F.lit(seed + 1))
     return spread.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")

@@ -49,6 +49,8 @@ CONTEXT = {
     "secret": r"(?i)(token|key|secret|passw\w*|auth\w*|bearer|credential\w*)\W*$",
 }
 VOTES = ("format_vote", "lookup_vote", "context_vote")
+#: How often each labeler is believed to be right at first.  Checksums and lists say more than a format.
+FIRST_RELIABILITY = {"format_vote": 0.7, "lookup_vote": 0.9, "context_vote": 0.8}
 SPAN = "struct<start: int, end: int, value: string, before: string, after: string>"
 
 
@@ -153,30 +155,33 @@ def estimate_reliability(patterns: DataFrame, rounds: int = 12) -> Column:
     """The probability that a span with given votes is personal data, by expectation-maximisation.
 
     ``patterns`` counts each combination of votes in ``n``.  A labeler's reliability is how
-    often its votes agree with the truth; both are estimated in turn.
+    often its votes on a kind of span agree with the truth; both are estimated in turn.
     """
-    share, right = 0.5, dict.fromkeys(VOTES, 0.8)
+    share, right = dict.fromkeys(PATTERNS, 0.5), {k: FIRST_RELIABILITY for k in PATTERNS}
 
-    def posterior() -> Column:
+    def posterior(kind: str) -> Column:
         odds = lambda yes: reduce(
             lambda a, b: a * b,
-            [F.when(F.col(v) == 0, 1.0).when(F.col(v) == yes, right[v]).otherwise(1 - right[v]) for v in VOTES],
-            F.lit(share if yes == 1 else 1 - share),
+            [F.when(F.col(v) == 0, 1.0).when(F.col(v) == yes, right[kind][v]).otherwise(1 - right[kind][v]) for v in VOTES],
+            F.lit(share[kind] if yes == 1 else 1 - share[kind]),
         )
         return odds(1) / (odds(1) + odds(-1))
 
+    every = lambda: F.coalesce(*(F.when(F.col("kind") == k, posterior(k)) for k in PATTERNS))
     for _ in range(rounds):
-        p = patterns.withColumn("p", posterior())
+        p = patterns.withColumn("p", every())
         agree = {v: F.when(F.col(v) == 1, F.col("p")).when(F.col(v) == -1, 1 - F.col("p")) for v in VOTES}
-        sums = p.agg(
+        sums = p.groupBy("kind").agg(
             F.sum(F.col("n") * F.col("p")).alias("yes"), F.sum("n").alias("all"),
             *(F.sum(F.col("n") * agree[v]).alias(v) for v in VOTES),
             *(F.sum(F.when(F.col(v) != 0, F.col("n"))).alias(f"{v}_all") for v in VOTES),
-        ).first()
+        )
         bounded = lambda x: min(max(x, 0.02), 0.98)
-        share = bounded((sums["yes"] + 1) / (sums["all"] + 2))
-        right = {v: bounded(((sums[v] or 0) + 8) / ((sums[f"{v}_all"] or 0) + 10)) for v in VOTES}
-    return posterior()
+        for row in sums.collect():
+            share[row["kind"]] = bounded((row["yes"] + 1) / (row["all"] + 2))
+            # What is believed at first counts as ten votes.
+            right[row["kind"]] = {v: bounded(((row[v] or 0) + 10 * FIRST_RELIABILITY[v]) / ((row[f"{v}_all"] or 0) + 10)) for v in VOTES}
+    return every()
 
 
 def vote_features(field) -> dict[str, Column]:

@@ -119,7 +119,7 @@ def language_sketches(sketches: DataFrame) -> DataFrame:
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """The lowest and highest normal value of each measure for each ``lang`` and ``source``.
 
-    Texts that fail the fixed rules don't take part.
+    Texts that fail the fixed rules don't take part; without any other there are no limits.
     """
     good = measured.where(~F.col("base_failed"))
     sketches = good.groupBy("lang", "source").agg(
@@ -128,6 +128,8 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     sketches = checkpoint(sketches)
     by_lang = checkpoint(language_sketches(sketches))
     every = by_lang.agg(*(F.kll_merge_agg_double(f"{m}_wide").alias(m) for m in MEASURES)).first()
+    if sketches.isEmpty():
+        return sketches.select("lang", "source", *(F.lit(None).cast("double").alias(f"{m}_{end}") for m in MEASURES for end in ("low", "high")))
     joined = sketches.join(by_lang.withColumnRenamed("lang", "of_lang"), F.col("lang").eqNullSafe(F.col("of_lang")))
     limits = []
     for name, (least, far) in MEASURES.items():

@@ -1,8 +1,8 @@
 """Toxicity scores from maximum-scoring segments of token log-odds.
 
 Each token's score is its log-odds between toxic and other documents under an
-informative Dirichlet prior; tokens without clear evidence get a small negative
-score.  A linear scan finds every maximal scoring segment of a text.  Segment scores are
+informative Dirichlet prior, negative for tokens of clean texts; tokens without clear evidence
+either way get a small negative score.  A linear scan finds every maximal scoring segment of a text.  Segment scores are
 made comparable across text lengths by extreme-value theory: chance segments reach score
 S in a text of n tokens K * n * exp(-rate * S) times.  The document's score comes
 from the sum of its significant segments' surprise, turned into a probability by a
@@ -29,26 +29,26 @@ DRIFT = 0.05
 def maximal_segments(at: np.ndarray, gain: np.ndarray, drift: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments of one text, as (first token, last token, score).
 
-    ``at`` holds the sorted places of the tokens with positive ``gain``; every other
+    ``at`` holds the sorted places of the tokens with a score of their own, ``gain``; every other
     token scores ``-drift``.  The scan is linear in the number of positive tokens.
     """
-    found: list[list[float]] = []  # first, last, sum before the segment, sum after it
-    total = 0.0
-    last = -1
-    for place, value in zip(at.tolist(), gain.tolist(), strict=True):
-        total -= drift * (place - last - 1)
-        segment = [place, place, total, total + value]
-        total, last = total + value, place
+    sums = np.cumsum(gain + drift) - drift * (at + 1)  # of all scores up to each of these tokens
+    rises = gain > 0
+    # Per segment: first, last, the sum before and after it, and the last earlier segment with a smaller sum before.
+    found: list[list[float]] = []
+    for place, value, total in zip(at[rises].tolist(), gain[rises].tolist(), sums[rises].tolist(), strict=True):
+        segment = [place, place, total - value, total, len(found) - 1]
         while True:
-            k = len(found) - 1
+            k = segment[4]
             while k >= 0 and found[k][2] >= segment[2]:
-                k -= 1
+                k = found[k][4]
+            segment[4] = k
             if k < 0 or found[k][3] >= segment[3]:
                 break
-            segment[0], segment[2] = found[k][0], found[k][2]
+            segment[0], segment[2], segment[4] = found[k][0], found[k][2], found[k][4]
             del found[k:]
         found.append(segment)
-    return [(int(a), int(b), right - left) for a, b, left, right in found]
+    return [(int(a), int(b), right - left) for a, b, left, right, _ in found]
 
 
 @dataclass
@@ -102,12 +102,12 @@ def _token_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def train(sample: DataFrame, tokens: int = 50_000, prior: float = 1000.0, least_z: float = 3.0) -> ToxicityModel:
+def train(sample: DataFrame, prior: float = 1000.0, least_z: float = 3.0) -> ToxicityModel:
     """Fit the model to a bounded sample with lower-cased ``text`` and ``label`` 0 or 1.
 
     A token counts once for each different pair of neighbours, so passages that
-    documents copy from each other are not taken for repeated evidence.  At most
-    ``tokens`` tokens get a score, those with the clearest evidence first.
+    documents copy from each other are not taken for repeated evidence.  A token gets a
+    score if its log-odds lie ``least_z`` standard deviations from 0, toxic ones also need three contexts.
     """
     contexts = sample.mapInArrow(_token_contexts, "token long, around long, label int")
     counts = contexts.distinct().groupBy("token").agg(F.sum("label").alias("toxic"), F.count("*").alias("every"))
@@ -120,11 +120,9 @@ def train(sample: DataFrame, tokens: int = 50_000, prior: float = 1000.0, least_
     alpha = F.col("every") / (n1 + n0) * prior + 0.5
     y1, y0 = F.col("toxic") + alpha, F.col("every") - F.col("toxic") + alpha
     odds = F.log(y1 / (n1 + prior)) - F.log(y0 / (n0 + prior))
-    scored = counts.where(F.col("toxic") >= 3).select(
-        "token", odds.alias("gain"), (odds / F.sqrt(1 / y1 + 1 / y0)).alias("z")
-    )
-    clear = scored.where((F.col("z") >= least_z) & (F.col("gain") >= 1))
-    kept = clear.orderBy(F.desc("z"), "token").limit(tokens).toArrow()
+    scored = counts.select("token", "toxic", odds.alias("gain"), (odds / F.sqrt(1 / y1 + 1 / y0)).alias("z"))
+    toxic = (F.col("z") >= least_z) & (F.col("gain") >= 1) & (F.col("toxic") >= 3)
+    kept = scored.where(toxic | (F.col("z") <= -least_z)).toArrow()
     token = kept.column("token").to_numpy().view(np.uint64)
     order = np.argsort(token)
     model = ToxicityModel(token[order], kept.column("gain").to_numpy()[order])

@@ -1,6 +1,7 @@
 """Language, quality and toxicity on small made-up tables, odd rows included."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -31,6 +32,16 @@ def test_language(spark):
     assert {r.lang_pred for r in language_id.identify_language(documents, nothing).collect()} == {"und"}
 
 
+def test_long_texts_are_summed_in_pieces(monkeypatch):
+    rng = np.random.default_rng(6)
+    n = 4000
+    trees = language_id.ContextTrees(["a", "b"], rng.integers(0, 2, n), rng.integers(0, 30, n) * 155**3 + rng.integers(0, 155**2, n), np.ones(n, int), 500)
+    data, offsets = rng.integers(97, 123, 1000).astype(np.uint8), np.array([0, 0, 10, 450, 1000])
+    whole = trees.code_lengths(data, offsets)
+    monkeypatch.setattr(language_id, "SUMMED", 7)
+    assert trees.code_lengths(data, offsets) == pytest.approx(whole)
+
+
 def test_quality(spark):
     rng = random.Random(2)
     labels = [rng.randrange(2) for _ in range(120)]
@@ -87,7 +98,17 @@ def test_maximal_segments():
         return [*best(scores, low, -a), (-a, b - 1, total), *best(scores, b, high)]
 
     for _ in range(200):
-        scores = [rng.choice([-0.5, -0.5, -0.5, 1.37, 0.71, 2.11]) + 0.0 for _ in range(rng.randrange(14))]
-        at = np.array([i for i, s in enumerate(scores) if s > 0], dtype=int)
+        scores = [rng.choice([-0.5, -0.5, -0.5, -1.9, 1.37, 0.71, 2.11]) + 0.0 for _ in range(rng.randrange(14))]
+        at = np.array([i for i, s in enumerate(scores) if s != -0.5], dtype=int)
         found = toxicity.maximal_segments(at, np.array([scores[i] for i in at]), 0.5)
-        assert sum(s for *_, s in found) == pytest.approx(sum(s for *_, s in best(scores, 0, len(scores))))
+        wanted = best(scores, 0, len(scores))
+        assert [(a, b) for a, b, _ in found] == [(a, b) for a, b, _ in wanted]
+        assert [s for *_, s in found] == pytest.approx([s for *_, s in wanted])
+
+
+def test_the_segment_scan_is_linear():
+    """Spread-out hits that never merge; looking back over all earlier ones would take minutes."""
+    at = np.arange(0, 6_000_000, 20)
+    began = time.process_time()
+    assert len(toxicity.maximal_segments(at, np.full(len(at), 0.5), 0.05)) == len(at)
+    assert time.process_time() - began < 30

@@ -7,6 +7,8 @@ from collections import Counter
 
 import sentencepiece
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from geoenrich.llm.mixing import mix_sources
 from geoenrich.llm.quality_rules import MEASURES, adaptive_limits, judge_quality
@@ -45,6 +47,12 @@ def test_rules_as_counted_in_plain_python(spark):
         assert r.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_rules_where_no_text_is_good(spark):
+    documents = spark.createDataFrame([(1, "too short", "en", "s"), (2, None, None, None)], "doc_id long, text string, lang string, source string")
+    assert [(r.base_failed, r.kept) for r in judge_quality(documents).collect()] == [(True, False)] * 2
+    assert judge_quality(documents.limit(0)).collect() == []
+
+
 def test_limits_follow_the_size_of_a_group_smoothly(spark):
     sizes = {"huge": (9_000, 0.0), "b": (300, 1.0), "c": (300, 1.0), "d": (300, 1.0), "few": (199, 0.5), "more": (200, 0.5), "one": (1, 0.5)}
     rows = [("en", source, False, *[value] * len(MEASURES)) for source, (n, value) in sizes.items() for _ in range(n)]
@@ -68,6 +76,13 @@ def test_mix_meets_its_weights(spark):
     assert mix_sources(documents.limit(0)).isEmpty()
 
 
+def test_rows_without_an_id_draw_by_their_text(spark):
+    rows = [(None, f"text {i}", "none") for i in range(3_000)] + [(i, "same", "ids") for i in range(3_000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), {"none": 1.0, "ids": 1.0})
+    sizes = {r.source: (r.rows, r.texts) for r in mixed.groupBy("source").agg(F.count("*").alias("rows"), F.count_distinct("text").alias("texts")).collect()}
+    assert abs(sizes["none"][0] * 9 - sizes["ids"][0] * 4) < 2_500 and sizes["none"][1] > 800
+
+
 def test_corpus_stages_take_odd_rows(spark, tmp_path):
     rows = [(i if i else None, t, None, None, 3) for i, t in enumerate(ODD + ["some good text with ten words in it, as written"] * 3)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")

@@ -50,6 +50,13 @@ def test_settled_spans_and_tokens(spark):
     assert [(s.kind, s.start, s.end) for s in rows[3] if not s.base] == [("secret", 9, 49)]
 
 
+def test_failed_checksums_are_no_cards_by_their_format(spark):
+    numbers = [f"{4000_0000_0000_0000 + 7 * i}" for i in range(300)]
+    documents = spark.createDataFrame([(i, f"order {n} was sent") for i, n in enumerate(numbers)], "doc_id long, text string")
+    for row in find_personal_data(documents).collect():
+        assert [s.kind for s in row.spans] == ["card"] * valid("card", numbers[row.doc_id])
+
+
 def test_nothing_to_find(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert find_personal_data(spark.createDataFrame([(None, "plain words")], "doc_id long, text string")).first().spans == []
