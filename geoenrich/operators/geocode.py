@@ -23,7 +23,8 @@ def with_query(hotels: DataFrame, name: str = "query") -> DataFrame:
     return hotels.withColumn(name, address_query("Address", "City", "Country"))
 
 
-def _choice_key() -> F.Column:
+def choice_key(*more: F.Column) -> F.Column:
+    """A struct that is least for the answer to use, followed by the columns ``more``."""
     # Latest fetch first, then smallest lat, then lng, nulls last; the rest only
     # makes the pick total so exact repeats collapse to one row.
     g = F.col("geometry")
@@ -35,6 +36,7 @@ def _choice_key() -> F.Column:
         g["lng"].alias("lng"),
         F.col("confidence").alias("confidence"),
         F.col("fetched_at").alias("fetched_at"),
+        *more,
     )
 
 
@@ -45,7 +47,7 @@ def best_answers(responses: DataFrame) -> DataFrame:
     smallest lat, then lng.  ``fetches`` counts distinct fetch times over all of
     the query's rows.  One aggregation, partially combined before its shuffle.
     """
-    best = F.min(F.when(F.col("result_rank") == 0, _choice_key()))
+    best = F.min(F.when(F.col("result_rank") == 0, choice_key()))
     agg = responses.groupBy("query").agg(
         best.alias("best"),
         F.count_distinct("fetched_at").alias("fetches"),
@@ -62,7 +64,7 @@ def best_answers(responses: DataFrame) -> DataFrame:
 
 def answer_points(responses: DataFrame) -> DataFrame:
     """The best answer's point per query, as (query, answer_lat, answer_lng)."""
-    best = F.min(F.when(F.col("result_rank") == 0, _choice_key()))
+    best = F.min(F.when(F.col("result_rank") == 0, choice_key()))
     agg = responses.where(F.col("result_rank") == 0).groupBy("query").agg(best.alias("best"))
     return agg.select(
         "query",

@@ -79,27 +79,3 @@ def quarantine_hotels(raw: DataFrame, parsed: DataFrame) -> DataFrame:
         .when(F.coalesce(bad_point(lat, lng), F.lit(False)), F.lit("bad_point"))
     )
     return j.select(*HOTEL_COLUMNS, reason.alias("reason"))
-
-
-def current_versions(export: DataFrame) -> DataFrame:
-    """One row per non-null Id of an export: the version most complete in coordinates.
-
-    Among an Id's versions the one with both parsed coordinates wins over one
-    with a single coordinate, which wins over none; remaining ties go to the
-    greatest row in column order, so the pick never depends on file order.
-    """
-    filled = F.col("Latitude").isNotNull().cast("int") + F.col("Longitude").isNotNull().cast("int")
-    key = F.struct(filled.alias("_filled"), *[F.col(c) for c in HOTEL_COLUMNS])
-    best = export.where(F.col("Id").isNotNull()).groupBy("Id").agg(F.max(key).alias("_v"))
-    return best.select(*[F.col(f"_v.{c}").alias(c) for c in HOTEL_COLUMNS])
-
-
-def upsert_master(master: DataFrame, export: DataFrame) -> DataFrame:
-    """Merge an export into a master table keyed by Id: ids in the export take its current version.
-
-    Ids absent from the export keep their master row.  Merging the same export
-    twice gives the same master.
-    """
-    fresh = current_versions(export)
-    kept = master.select(*HOTEL_COLUMNS).join(fresh.select("Id"), "Id", "left_anti")
-    return kept.unionByName(fresh)

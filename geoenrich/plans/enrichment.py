@@ -162,17 +162,39 @@ def enrich_days(
     dates: list[str],
     target: str,
 ) -> DataFrame:
-    """Recompute the enrichment for readings dated in ``dates`` and replace only their partitions.
+    """Recompute the enrichment for readings dated in ``dates`` and replace only the partitions they touch.
 
     Only weather rows of those dates are read (the filter reaches the Parquet
-    scan); hotels and answers are used whole.  Partitions of other dates in the
-    target are left as they are, and rerunning the same dates changes nothing.
+    scan); hotels and answers are used whole.  A reading's date parts can name another day than its
+    date, so a partition can hold rows of several dates: those of other dates stay.
+    Partitions without a row of ``dates``, before or after, are left as they are, and
+    rerunning the same dates changes nothing.
     """
-    batch = tag_weather(weather(spark, tables_dir).where(F.col("wthr_date").isin(list(dates))))
+    in_batch = F.coalesce(F.col("wthr_date").isin(list(dates)), F.lit(False))
+    batch = tag_weather(weather(spark, tables_dir).where(in_batch))
     tagged = checkpoint(tagged_hotels(spark, tables_dir))
-    rows = checkpoint(join_readings_hotels(dedup_per_cell_day(batch), tagged))
-    replace_partitions(rows, target)
-    return rows.select(*ENRICHED_COLUMNS)
+    rows = checkpoint(join_readings_hotels(dedup_per_cell_day(batch), tagged)).select(*ENRICHED_COLUMNS)
+    stored = read_partitioned(spark, target, ENRICHED_STORED_SCHEMA).select(*ENRICHED_COLUMNS)
+    replace_touched(stored.where(in_batch), stored.where(~in_batch), rows, target)
+    return rows
+
+
+def replace_touched(gone: DataFrame, staying: DataFrame, new: DataFrame, target: str) -> None:
+    """Replace rows of a partitioned table: ``gone`` by ``new``, rewriting only partitions that hold rows of either.
+
+    ``gone`` and ``staying`` together are the rows of the table.
+    """
+    parts = [F.coalesce(F.col(c), F.lit(-1)).alias(f"_{c}") for c in PARTITION_COLUMNS]
+    names = [f"_{c}" for c in PARTITION_COLUMNS]
+    # One row per partition folder.
+    touched = checkpoint(gone.select(*parts).unionByName(new.select(*parts)).distinct())
+    same = [F.coalesce(staying[c], F.lit(-1)) == touched[f"_{c}"] for c in PARTITION_COLUMNS]
+    after = checkpoint(staying.join(F.broadcast(touched), same, "left_semi").unionByName(new))
+    if touched.join(after.select(*parts).distinct(), names, "left_anti").isEmpty():
+        replace_partitions(after, target)
+    else:
+        # A partition that loses all its rows can only go with a new write of the whole table.
+        write_partitioned(checkpoint(staying.unionByName(new)), target)
 
 
 def latest_dates(spark: SparkSession, tables_dir: str, n: int = 7) -> list[str]:

@@ -14,9 +14,8 @@ from geoenrich.operators.hotel_checks import (
     hotel_place_keys,
     id_conflicts,
     quarantine_hotels,
-    upsert_master,
 )
-from geoenrich.operators.hotel_history import hotel_versions
+from geoenrich.operators.hotel_history import CONTENT, current_hotels, hotel_versions
 from geoenrich.operators.repair import apply_patches, coordinate_sources, repair_coordinates
 from geoenrich.plans.enrichment import hotels, repaired_hotels, responses
 from geoenrich.sources.readers import (
@@ -26,6 +25,7 @@ from geoenrich.sources.readers import (
     read_hotels_text,
     parse_hotels,
 )
+from geoenrich.sources.snapshots import current_snapshot, write_snapshot
 from geoenrich.sources.workspace import job_path, table_path
 
 
@@ -337,18 +337,21 @@ SELECT * FROM d WHERE distance_km <= 50.0"""
 
 
 def upsert_hotel_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the hotel export into the hotel master table, keeping one current row per Id.
+    """Merge the export lines that arrived since the last run (``hotel_exports``) into the hotel master.
 
-    The master lives below the work folder; it starts empty, takes the export,
-    and a second merge of the same export leaves it unchanged.
+    The master lasts from run to run and has one current row per Id, with the content of its
+    last version.  Only lines after the last one that it holds are read.
     """
-    export = hotels(spark, tables_dir)
     path = job_path(spark, tables_dir, "hotel_master")
-    empty = spark.createDataFrame([], export.schema)
-    upsert_master(empty, export).write.mode("overwrite").parquet(f"{path}/v1")
-    first = spark.read.schema(export.schema).parquet(f"{path}/v1")
-    upsert_master(first, export).write.mode("overwrite").parquet(f"{path}/v2")
-    return spark.read.schema(export.schema).parquet(f"{path}/v2")
+    lines = spark.read.parquet(table_path(tables_dir, "hotel_exports"))
+    master = current_snapshot(spark, path)
+    if master is None:
+        master = write_snapshot(current_hotels(lines), path)
+    else:
+        new = lines.where(F.col("line_id") > F.lit(master.agg(F.max("line_id")).first()[0] or 0))
+        if not new.isEmpty():
+            master = write_snapshot(current_hotels(master.unionByName(new.select(*master.columns))), path)
+    return master.select("Id", *CONTENT)
 
 
 def hotel_master_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,3 +374,7 @@ opened AS (
 SELECT Id, CAST(row_number() OVER w AS INTEGER) AS version, Name, Country, City, Address, Latitude, Longitude,
        exported_at AS valid_from, lead(exported_at) OVER w AS valid_to
 FROM opened WINDOW w AS (PARTITION BY Id ORDER BY exported_at)"""
+
+
+HOTEL_MASTER_SQL = """SELECT Id, Name, Country, City, Address, Latitude, Longitude FROM hotel_exports WHERE Id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY Id ORDER BY exported_at DESC, line_id DESC) = 1"""

@@ -130,7 +130,8 @@ def read_weather(
     without any file is an error.
     """
     readings = _reader(spark, WEATHER_SCHEMA, fmt).option("recursiveFileLookup", recursive).load(path)
-    if not readings.inputFiles():
+    # Only a read without rows has its files listed, to tell no file from empty ones.
+    if readings.isEmpty() and not readings.inputFiles():
         raise FileNotFoundError(f"no {fmt} files in {path}; plain subfolders need recursive=True")
     return readings.select(*WEATHER_COLUMNS)
 
