@@ -15,6 +15,7 @@ from geoenrich.operators.hotel_checks import (
     id_conflicts,
     quarantine_hotels,
 )
+from geoenrich.operators.neighbors import nearest_others
 from geoenrich.operators.hotel_history import CONTENT, current_hotels, hotel_versions
 from geoenrich.operators.repair import apply_patches, coordinate_sources, repair_coordinates
 from geoenrich.plans.enrichment import hotels, repaired_hotels, responses
@@ -26,7 +27,7 @@ from geoenrich.sources.readers import (
     parse_hotels,
 )
 from geoenrich.sources.snapshots import current_snapshot, write_snapshot
-from geoenrich.sources.workspace import job_path, table_path
+from geoenrich.sources.workspace import checkpoint, job_path, table_path
 
 
 def raw_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,6 +229,12 @@ def hotels_within_radius(
     )
 
 
+def nearest_hotels_per_hotel(spark: SparkSession, tables_dir: str, count: int = 5) -> DataFrame:
+    """The nearest other hotels of each repaired hotel, however far away they are."""
+    h = repaired_hotels(spark, tables_dir).where(F.col("Id").isNotNull() & is_usable_point("Latitude", "Longitude"))
+    return nearest_others(checkpoint(h.select("Id", "Latitude", "Longitude").distinct()), count)
+
+
 # Reference SQL (DuckDB) for the jobs above, over views of the input tables.
 PARSED_HOTELS_SQL = f"WITH {sqltext.PARSED_HOTELS} SELECT * FROM parsed_hotels"
 
@@ -378,3 +385,14 @@ FROM opened WINDOW w AS (PARTITION BY Id ORDER BY exported_at)"""
 
 HOTEL_MASTER_SQL = """SELECT Id, Name, Country, City, Address, Latitude, Longitude FROM hotel_exports WHERE Id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY Id ORDER BY exported_at DESC, line_id DESC) = 1"""
+
+NEAREST_HOTELS_SQL = f"""WITH {sqltext.REPAIRED_HOTELS},
+h AS (SELECT DISTINCT Id, Latitude, Longitude FROM repaired_hotels
+      WHERE Id IS NOT NULL AND Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180),
+pairs AS (SELECT a.Id, a.Latitude, a.Longitude, b.Id AS neighbor_id,
+                 min({sqltext.haversine_sql('a.Latitude', 'a.Longitude', 'b.Latitude', 'b.Longitude')}) AS distance_km
+          FROM h a JOIN h b ON a.Id <> b.Id GROUP BY ALL)
+SELECT Id, Latitude, Longitude,
+       CAST(row_number() OVER (PARTITION BY Id, Latitude, Longitude ORDER BY distance_km, neighbor_id) AS INTEGER) AS rank,
+       neighbor_id, distance_km
+FROM pairs QUALIFY rank <= 5"""
