@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.functions import sqltext
-from geoenrich.functions.geohash import MAX_PRECISION, cell_bounds, cell_column, cell_from_xy, cell_row, geohash
+from geoenrich.functions.geohash import MAX_PRECISION, axis_bits, cell_bounds, cell_column, cell_from_xy, cell_row, geohash
 from geoenrich.functions.coords import is_usable_point
 from geoenrich.operators.components import connected_components
 from geoenrich.plans.enrichment import repaired_hotels, tagged_hotels, tagged_weather
@@ -33,19 +33,20 @@ def geohash_decode_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.select("geohash", *[b[k].alias(k) for k in ("lat_min", "lat_max", "lng_min", "lng_max", "lat_center", "lng_center")])
 
 
-def neighbors(cells: DataFrame, cell: str = "geohash") -> DataFrame:
+def neighbors(cells: DataFrame, cell: str = "geohash", precision: int = 4) -> DataFrame:
     """(cell, direction, neighbor) for the eight directions; longitude wraps, poles stop.
 
     Column and row are decoded once per cell, the directions exploded, and one
     neighbour encoded per exploded row.
     """
     dirs = F.array(*[F.struct(F.lit(n).alias("direction"), F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for n, dx, dy in DIRECTIONS])
-    xy = cells.select(F.col(cell).alias(cell), cell_column(cell).alias("_x"), cell_row(cell).alias("_y"))
+    lng_bits, lat_bits = axis_bits(precision)
+    xy = cells.select(F.col(cell).alias(cell), cell_column(cell, precision).alias("_x"), cell_row(cell, precision).alias("_y"))
     spread = xy.withColumn("_d", F.explode(dirs))
     ny = F.col("_y") + F.col("_d.dy")
-    spread = spread.where((ny >= 0) & (ny < GRID_ROWS))
-    nx = F.pmod(F.col("_x") + F.col("_d.dx"), F.lit(GRID_COLUMNS))
-    return spread.select(cell, F.col("_d.direction").alias("direction"), cell_from_xy(nx, ny).alias("neighbor"))
+    spread = spread.where((ny >= 0) & (ny < 1 << lat_bits))
+    nx = F.pmod(F.col("_x") + F.col("_d.dx"), F.lit(1 << lng_bits))
+    return spread.select(cell, F.col("_d.direction").alias("direction"), cell_from_xy(nx, ny, precision).alias("neighbor"))
 
 
 def cell_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,11 +93,21 @@ def nearest_hotel_cell_rings(spark: SparkSession, tables_dir: str, max_ring: int
 
 def hotel_cell_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of touching hotel cells: connected components under the eight-neighbour relation."""
-    per_cell = checkpoint(
-        hotels_per_cell(spark, tables_dir).where(F.col("geohash").isNotNull()).select("geohash", "hotel_rows")
-    )
+    return hotel_clusters(tagged_hotels(spark, tables_dir), 4).drop("hotel_rows")
+
+
+def hotel_cell_clusters_by_precision(spark: SparkSession, tables_dir: str, precision: int = 5) -> DataFrame:
+    """Clusters of touching hotel cells at a chosen geohash length, to size join tasks by area."""
+    found = hotel_clusters(tagged_hotels(spark, tables_dir, precision), precision)
+    return found.select(F.lit(precision).alias("precision"), "geohash", "hotel_rows", "cluster", "cluster_cells", "cluster_hotel_rows")
+
+
+def hotel_clusters(tagged: DataFrame, precision: int) -> DataFrame:
+    """The clusters of the cells of ``tagged`` hotels (``Hotel_Geohash`` of ``precision`` characters)."""
+    per_cell = tagged.where(F.col("Hotel_Geohash").isNotNull()).groupBy(F.col("Hotel_Geohash").alias("geohash"))
+    per_cell = checkpoint(per_cell.agg(F.count("*").alias("hotel_rows")))
     nodes = per_cell.select(F.col("geohash").alias("node"))
-    adj = neighbors(per_cell.select("geohash"))
+    adj = neighbors(per_cell.select("geohash"), precision=precision)
     edges = adj.join(nodes.withColumnRenamed("node", "neighbor"), "neighbor", "left_semi").select(
         F.col("geohash").alias("src"), F.col("neighbor").alias("dst")
     )
@@ -107,6 +118,7 @@ def hotel_cell_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return j.join(sizes, "component").select(
         "geohash",
+        "hotel_rows",
         F.col("component").alias("cluster"),
         F.col("cluster_cells").cast("long"),
         F.col("cluster_hotel_rows").cast("long"),

@@ -16,7 +16,7 @@ from geoenrich.operators.cells import clean_readings, dated_cell_days
 from geoenrich.operators.enrich import join_by_cell
 from geoenrich.operators.hotel_checks import hotel_place_keys
 from geoenrich.operators.nearest import nearest_readings
-from geoenrich.plans.climate import cell_days
+from geoenrich.plans.climate import GAP_FILL_SQL, cell_days, temperature_gap_fill
 from geoenrich.plans.enrichment import (
     TAGGED_HOTEL_COLUMNS,
     enriched,
@@ -315,6 +315,24 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def hotel_heat_waves(spark: SparkSession, tables_dir: str, hot_c: float = 25.0, least_days: int = 3) -> DataFrame:
+    """Runs of at least ``least_days`` calendar days at ``hot_c`` or more in cells with hotels.
+
+    Days without a reading count with their interpolated temperature.
+    """
+    hotels = tagged_hotels(spark, tables_dir).where(F.col("Id").isNotNull() & F.col("Hotel_Geohash").isNotNull())
+    hotels = hotels.groupBy(F.col("Hotel_Geohash").alias("geohash")).agg(F.count_distinct("Id").alias("hotels"))
+    is_hot = (F.round("avg_tmpr_C", 6) >= hot_c) & ~F.isnan("avg_tmpr_C")
+    hot = temperature_gap_fill(spark, tables_dir).where(is_hot)
+    # Consecutive days have the same difference to their number in order.
+    number = F.row_number().over(Window.partitionBy("geohash").orderBy("day_date"))
+    runs = hot.withColumn("run", F.date_sub("day_date", number)).groupBy("geohash", "run").agg(
+        F.min("day_date").alias("first_day"), F.max("day_date").alias("last_day"), F.count("*").cast("int").alias("days"),
+        F.count_if("filled").cast("int").alias("filled_days"), F.max("avg_tmpr_C").alias("peak_C"),
+    )
+    return runs.where(F.col("days") >= least_days).drop("run").join(hotels, "geohash")
+
+
 # Reference SQL (DuckDB) for the jobs above, over views of the input tables.
 _COUNTRY_CELLS = f"""country_cells AS (
   SELECT DISTINCT {sqltext.country_key_sql('Country')} AS country_key, Hotel_Geohash AS geohash FROM tagged_hotels
@@ -442,3 +460,12 @@ def _null_profile_sql() -> str:
 
 
 NULL_PROFILE_SQL = _null_profile_sql()
+
+HEAT_WAVES_SQL = f"""WITH {sqltext.TAGGED_HOTELS}, gap_fill AS ({GAP_FILL_SQL}),
+cells AS (SELECT Hotel_Geohash AS geohash, count(DISTINCT Id) AS hotels FROM tagged_hotels
+          WHERE Id IS NOT NULL AND Hotel_Geohash IS NOT NULL GROUP BY 1),
+marked AS (SELECT *, round(avg_tmpr_C, 6) >= 25 AND NOT isnan(avg_tmpr_C) AS hot FROM gap_fill WHERE geohash IN (SELECT geohash FROM cells)),
+numbered AS (SELECT *, count(*) FILTER (WHERE NOT hot) OVER (PARTITION BY geohash ORDER BY day_date) AS breaks FROM marked)
+SELECT geohash, min(day_date) AS first_day, max(day_date) AS last_day, CAST(count(*) AS INTEGER) AS days,
+       CAST(count(*) FILTER (WHERE filled) AS INTEGER) AS filled_days, max(avg_tmpr_C) AS peak_C, any_value(hotels) AS hotels
+FROM numbered JOIN cells USING (geohash) WHERE hot GROUP BY geohash, breaks HAVING count(*) >= 3"""

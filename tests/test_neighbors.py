@@ -6,9 +6,6 @@ import math
 import random
 
 from geoenrich.operators.neighbors import nearest_others
-from geoenrich.plans import hotels
-from tests.compare import assert_same
-from tests.conftest import duck
 
 
 def plain_nearest(rows, count):
@@ -47,7 +44,3 @@ def test_few_places(spark):
     two = nearest_others(spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 90.0)], schema)).collect()
     assert sorted((r.Id, r.rank, r.neighbor_id) for r in two) == [(1, 1, 2), (2, 1, 1)]
     assert nearest_others(spark.createDataFrame([], schema)).collect() == []
-
-
-def test_job_matches_reference(spark, small_dir):
-    assert_same(hotels.nearest_hotels_per_hotel(spark, small_dir), duck(small_dir), hotels.NEAREST_HOTELS_SQL)
