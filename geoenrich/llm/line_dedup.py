@@ -29,22 +29,24 @@ from geoenrich.sources.workspace import checkpoint, passing_tables
 #: What parts words: ASCII white space.
 SPACE = r"[\x20\x09-\x0D]+"
 RUN = 5
-#: Bits of the membership maps; they stay this size however much is put in.
-MAP_BITS = 1 << 24
-#: Slots of the sketch that counts tokens.
-SLOTS = 1 << 16
+#: The largest size of what goes to every task: bits of a membership map, slots of the sketch that counts
+#: tokens.  Up to these, both grow with the data; beyond, they rule out less, and the joins do more.
+MOST_BITS, MOST_SLOTS = 1 << 28, 1 << 18
+
+
+def room_for(n: int, most: int) -> int:
+    """The power of two at or above ``n``, from 2^16 to ``most``."""
+    return min(most, 1 << max(16, (n - 1).bit_length()))
 
 
 def add_tokens(lines: DataFrame) -> DataFrame:
     """Add the set of hashes of each ``line``'s runs of five words as ``tokens``; shorter lines have none."""
-    shifted = lambda of, by: F.slice(of, F.lit(by + 1), F.greatest(F.size(of) - by, F.lit(0)))
-    cut = lambda of, by: F.slice(of, F.lit(1), F.greatest(F.size(of) - by, F.lit(0)))
-    join = lambda a, b: F.zip_with(a, b, lambda x, y: F.xxhash64(x, y))
-    lines = lines.withColumn("one", F.transform(F.array_remove(F.split("line", SPACE), ""), lambda w: F.xxhash64(w)))
-    lines = lines.withColumn("two", join(cut("one", 1), shifted("one", 1)))
-    lines = lines.withColumn("four", join(cut("two", 2), shifted("two", 2)))
-    lines = lines.withColumn("tokens", F.array_distinct(join(cut("four", 1), shifted("one", RUN - 1))))
-    return lines.drop("one", "two", "four")
+    # Splitting at a single blank takes no regular expression; few lines have other white space.
+    plain = F.when(F.col("line").rlike(r"[\x09-\x0D]"), F.regexp_replace("line", SPACE, " ")).otherwise(F.col("line"))
+    lines = lines.withColumn("words", F.transform(F.array_remove(F.split(plain, " "), ""), lambda w: F.xxhash64(w)))
+    starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - RUN + 1, F.lit(0)))
+    runs = F.transform(starts, lambda word, i: F.xxhash64(word, *(F.get("words", i + k) for k in range(1, RUN))))
+    return lines.withColumn("tokens", F.array_distinct(runs)).drop("words")
 
 
 def split_lines(documents: DataFrame) -> DataFrame:
@@ -62,11 +64,13 @@ def prefix_size(n: Column) -> Column:
 def membership(values: DataFrame) -> Callable[[Column], Column]:
     """A test for the hashes in the only column of ``values``: true for all of them, and for few others.
 
-    The map behind it has a fixed size, so it can go to every task.
+    The map behind it has a bounded size, so it can go to every task.
     """
-    words = MAP_BITS // 64
-    place = F.pmod(F.col("value"), F.lit(MAP_BITS))
-    bits = values.toDF("value").groupBy(F.floor(place / 64).alias("word")).agg(
+    values = checkpoint(values.toDF("value"))
+    size = room_for(16 * values.count(), MOST_BITS)
+    words = size // 64
+    place = F.pmod(F.col("value"), F.lit(size))
+    bits = values.groupBy(F.floor(place / 64).alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")
     )
     every = values.sparkSession.range(words).join(bits, F.col("id") == F.col("word"), "left")
@@ -74,7 +78,7 @@ def membership(values: DataFrame) -> Callable[[Column], Column]:
     table = checkpoint(every.agg(ordered["bits"].alias("map"))).scalar()
 
     def test(value: Column) -> Column:
-        slot = F.pmod(value, F.lit(MAP_BITS))
+        slot = F.pmod(value, F.lit(size))
         return F.getbit(F.element_at(table, (F.floor(slot / 64) + 1).cast("int")), (slot % 64).cast("int")) == 1
 
     return test
@@ -83,11 +87,12 @@ def membership(values: DataFrame) -> Callable[[Column], Column]:
 def token_classes(lines: DataFrame) -> bytes:
     """How often tokens occur in ``lines``: a byte per slot of a count sketch, larger for more.
 
-    The sketch has a fixed size.  Tokens that share a slot share its count, which leaves
+    The sketch has a bounded size.  Tokens that share a slot share its count, which leaves
     the order the same for all lines and the join exact.
     """
-    slots = lines.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", F.lit(SLOTS)).alias("slot"))
-    every = lines.sparkSession.range(SLOTS).join(slots.agg(F.count("*").alias("n")), F.col("id") == F.col("slot"), "left")
+    n = room_for(lines.agg(F.sum(F.size("tokens"))).first()[0] or 0, MOST_SLOTS)
+    slots = lines.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", F.lit(n)).alias("slot"))
+    every = lines.sparkSession.range(n).join(slots.agg(F.count("*").alias("n")), F.col("id") == F.col("slot"), "left")
     sized = every.select("id", F.char(48 + F.floor(4 * F.log2(1 + F.coalesce("n", F.lit(0))))).alias("size"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("id", "size")))["size"], "")
     return sized.agg(text.alias("sizes")).first()["sizes"].encode("latin-1")
@@ -95,7 +100,7 @@ def token_classes(lines: DataFrame) -> bytes:
 
 def by_rarity(tokens: str, classes: bytes) -> Column:
     """The tokens of a line, rarest first; ties follow the hashes."""
-    size = lambda token: F.substring(F.lit(classes), F.pmod(token, F.lit(SLOTS)).cast("int") + 1, 1)
+    size = lambda token: F.substring(F.lit(classes), F.pmod(token, F.lit(len(classes))).cast("int") + 1, 1)
     pairs = F.sort_array(F.transform(tokens, lambda token: F.struct(size(token).alias("size"), token.alias("token"))))
     return F.transform(pairs, lambda pair: pair["token"])
 
