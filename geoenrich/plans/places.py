@@ -15,6 +15,7 @@ from geoenrich.functions.geohash import cell_column, cell_from_xy, cell_row
 from geoenrich.operators.cells import clean_readings, dated_cell_days
 from geoenrich.operators.enrich import join_by_cell
 from geoenrich.operators.hotel_checks import hotel_place_keys
+from geoenrich.operators.interpolate import estimate_from_others, nearest_value
 from geoenrich.operators.nearest import nearest_readings
 from geoenrich.plans.climate import GAP_FILL_SQL, cell_days, temperature_gap_fill
 from geoenrich.plans.enrichment import (
@@ -36,7 +37,7 @@ from geoenrich.sources.readers import (
     read_hotels_source,
     read_weather,
 )
-from geoenrich.sources.workspace import checkpoint, table_path
+from geoenrich.sources.workspace import checkpoint, job_path, table_path
 
 GRID_COLUMNS = 1024  # columns of the 4-character grid
 GRID_ROWS = 1024  # rows of the 4-character grid
@@ -333,6 +334,32 @@ def hotel_heat_waves(spark: SparkSession, tables_dir: str, hot_c: float = 25.0,
     return runs.where(F.col("days") >= least_days).drop("run").join(hotels, "geohash")
 
 
+def estimate_missing_hotel_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a temperature for every hotel cell and date, estimated from other cells where there is no reading.
+
+    The mean errors of the estimates and of a simple guess, the nearest other cell's value, are written
+    beside it; see ``estimate_errors``.
+    """
+    is_finite = F.abs("avg_tmpr_C") < float("inf")
+    observed = checkpoint(cell_days(spark, tables_dir).where(is_finite).select("geohash", "wthr_date", F.col("avg_tmpr_C").alias("value")))
+    cells = tagged_hotels(spark, tables_dir).where("Hotel_Geohash IS NOT NULL").select(F.col("Hotel_Geohash").alias("geohash")).distinct()
+    found = estimate_from_others(observed, cells).join(observed.withColumnRenamed("value", "observed_C"), ["geohash", "wthr_date"], "left")
+    found = found.select("geohash", "wthr_date", "observed_C", "estimated_C", F.coalesce("observed_C", "estimated_C").alias("avg_tmpr_C"))
+    path = job_path(spark, tables_dir, "hotel_cell_temperatures")
+    found.write.mode("overwrite").parquet(f"{path}/table")
+    stored = spark.read.schema(found.schema).parquet(f"{path}/table")
+    tested = stored.where("observed_C IS NOT NULL").join(nearest_value(observed), ["geohash", "wthr_date"]).where("nearest_C IS NOT NULL")
+    error = lambda guess: F.avg(F.abs(F.col(guess) - F.col("observed_C")))
+    errors = tested.agg(error("estimated_C").alias("estimate_error"), error("nearest_C").alias("nearest_error"), F.count("*").alias("tested"))
+    errors.write.mode("overwrite").parquet(f"{path}/errors")
+    return stored
+
+
+def estimate_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the last run of ``estimate_missing_hotel_weather`` found: ``estimate_error, nearest_error, tested``."""
+    return spark.read.parquet(f"{job_path(spark, tables_dir, 'hotel_cell_temperatures')}/errors")
+
+
 # Reference SQL (DuckDB) for the jobs above, over views of the input tables.
 _COUNTRY_CELLS = f"""country_cells AS (
   SELECT DISTINCT {sqltext.country_key_sql('Country')} AS country_key, Hotel_Geohash AS geohash FROM tagged_hotels
