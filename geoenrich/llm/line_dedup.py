@@ -5,8 +5,8 @@ similarity of at least 0.8.  Equal lines are found at any length by a 128-bit ke
 text.  Similarity compares tokens, a line's runs of five words; lines of fewer words have none.
 
 Two similar lines share a token among the first fifth of their tokens, under any order
-that all lines follow.  That is used twice.  First, under the order of the token hashes,
-to find the few lines that can have a partner at all: this needs only that fifth.
+that all lines follow.  That is used twice.  First, under the order of their first words'
+hashes, to find the few lines that can have a partner at all: only that fifth is hashed.
 Then, among those lines, tokens are counted in a sketch and ordered by rarity, and lines are joined on
 the tokens of their prefix, under bounds on their lengths and on the places of the
 shared token, with the similarity itself as the last condition.  Each line is first
@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 
 from geoenrich.sources.workspace import checkpoint, passing_tables
 
-#: What parts words: ASCII white space.
-SPACE = r"[\x20\x09-\x0D]+"
 RUN = 5
 #: The largest size of what goes to every task: bits of a membership map, slots of the sketch that counts
 #: tokens.  Up to these, both grow with the data; beyond, they rule out less, and the joins do more.
@@ -39,16 +37,39 @@ def room_for(n: int, most: int) -> int:
     return min(most, 1 << max(16, (n - 1).bit_length()))
 
 
+def run_starts(lines: DataFrame) -> DataFrame:
+    """Add the hashes of each ``line``'s words as ``words``, and of those that begin a run of five as ``starts``."""
+    line = F.col("line")
+    for space in "\t\x0b\x0c\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    lines = lines.withColumn("words", F.transform(F.array_remove(F.split(line, " "), ""), lambda word: F.xxhash64(word)))
+    return lines.withColumn("starts", F.slice("words", F.lit(1), F.greatest(F.size("words") - RUN + 1, F.lit(0))))
+
+
+def run_hash(start: Column, at: Column) -> Column:
+    """The hash of the run of five words that begins with the word hash ``start`` at place ``at``."""
+    return F.xxhash64(start, *(F.get("words", at + k) for k in range(1, RUN)))
+
+
 def add_tokens(lines: DataFrame) -> DataFrame:
     """Add the set of hashes of each ``line``'s runs of five words as ``tokens``; shorter lines have none."""
-    shifted = lambda of, by: F.slice(of, F.lit(by + 1), F.greatest(F.size(of) - by, F.lit(0)))
-    cut = lambda of, by: F.slice(of, F.lit(1), F.greatest(F.size(of) - by, F.lit(0)))
-    join = lambda a, b: F.zip_with(a, b, lambda x, y: F.xxhash64(x, y))
-    lines = lines.withColumn("one", F.transform(F.array_remove(F.split("line", SPACE), ""), lambda w: F.xxhash64(w)))
-    lines = lines.withColumn("two", join(cut("one", 1), shifted("one", 1)))
-    lines = lines.withColumn("four", join(cut("two", 2), shifted("two", 2)))
-    lines = lines.withColumn("tokens", F.array_distinct(join(cut("four", 1), shifted("one", RUN - 1))))
-    return lines.drop("one", "two", "four")
+    lines = run_starts(lines)
+    return lines.withColumn("tokens", F.array_distinct(F.transform("starts", run_hash))).drop("words", "starts")
+
+
+def add_prefix(lines: DataFrame) -> DataFrame:
+    """Add as ``prefix`` the tokens of each ``line`` that come first when ordered by the hash of their first word.
+
+    Tokens with the same first word stay together, and as many different first words are
+    taken as the prefix needs tokens, so it is never too short.  Only its own tokens are hashed.
+    """
+    lines = run_starts(lines)
+    last = F.get(F.sort_array(F.array_distinct("starts")), prefix_size(F.size("starts")) - 1)
+    lines = lines.withColumn("last", last)
+    # Without a last word there are too few different ones, and all tokens count.
+    is_early = lambda start: F.col("last").isNull() | (start <= F.col("last"))
+    runs = F.transform("starts", lambda start, at: F.when(is_early(start), run_hash(start, at)))
+    return lines.withColumn("prefix", F.array_distinct(F.array_compact(runs))).drop("words", "starts", "last")
 
 
 def split_lines(documents: DataFrame) -> DataFrame:
@@ -206,11 +227,7 @@ def line_mark(line_no: Column, key: Column) -> Column:
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Per document with repeated lines, ``doc_id`` and ``removed``: the lines' marks."""
-    lines = add_tokens(split_lines(documents)).select(
-        "doc_id", "line_no", "key", "key2",
-        F.slice(F.sort_array("tokens"), F.lit(1), prefix_size(F.size("tokens"))).alias("prefix"),
-    )
-    lines = checkpoint(lines)
+    lines = checkpoint(add_prefix(split_lines(documents)).select("doc_id", "line_no", "key", "key2", "prefix"))
     firsts = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
     firsts = checkpoint(firsts)
     similar = lines_with_earlier_match(documents, lines, firsts).withColumn("similar", F.lit(True))
