@@ -44,19 +44,20 @@ def closest_spelling(typed: DataFrame, known: DataFrame) -> DataFrame:
     pieces = texts.select("k", length.alias("size"), F.explode(F.array(*cut)).alias("p")).select("k", "size", "p.*")
     frequent = pieces.groupBy("size", "part", "piece").agg(F.count("*").alias("n"))
     rare = F.row_number().over(Window.partitionBy("k").orderBy("n", "part")) <= EDITS + 1
-    index = pieces.join(frequent, ["size", "part", "piece"]).withColumn("rare", rare).where("rare").drop("rare", "n")
+    index = pieces.join(frequent.hint("merge"), ["size", "part", "piece"]).withColumn("rare", rare).where("rare").drop("rare", "n")
 
     # Where a part may lie in the typed text, for each length of a known text.
     shifts = F.array(*(F.lit(d) for d in range(-EDITS, EDITS + 1)))
-    sizes = asked.select("t", F.explode(F.transform(shifts, lambda d: F.length("t") + d)).alias("size")).where("size >= 0")
+    sizes = asked.select("t").distinct().select("t", F.explode(F.transform(shifts, lambda d: F.length("t") + d)).alias("size")).where("size >= 0")
     bounds = _part_starts(F.col("size"))
     spots = F.array(*(F.struct(F.lit(i).alias("part"), bounds[i].alias("at"), (bounds[i + 1] - bounds[i]).alias("n")) for i in range(PARTS)))
     spots = sizes.select("t", "size", F.explode(spots).alias("s")).select("t", "size", "s.*", F.explode(shifts).alias("shift"))
     at = F.col("at") + F.col("shift")
     spots = spots.where((at >= 0) & (at + F.col("n") <= F.length("t")))
-    probes = spots.select("t", "size", "part", F.substring("t", at + 1, F.col("n")).alias("piece")).distinct()
+    probes = spots.select("t", "size", "part", F.substring("t", at + 1, F.col("n")).alias("piece"))
 
-    pairs = probes.join(index, ["size", "part", "piece"]).select("t", "k").distinct()
+    # A text has about a hundred such spots, which the planner's estimate leaves out: it would broadcast them.
+    pairs = probes.join(index.hint("merge"), ["size", "part", "piece"]).select("t", "k").distinct()
     near = pairs.withColumn("distance", F.levenshtein("t", "k", EDITS)).where("distance >= 0").join(texts, "k")
     best = near.groupBy("t").agg(F.min(F.struct("distance", "known")).alias("best"))
     return asked.join(best, "t", "left").select("typed", "best.known", "best.distance")

@@ -6,7 +6,7 @@ import random
 import re
 import unicodedata
 
-from geoenrich.operators.typos import match_answers
+from geoenrich.operators.typos import closest_spelling, match_answers
 
 
 def spelling(text):
@@ -43,3 +43,10 @@ def test_matches_are_those_of_all_pairs(spark):
         expected[text] = (query, distance, float(known.index(query)), 1.0) if distance <= 2 else (None,) * 4
     assert {r.typed: tuple(r[1:]) for r in found} == expected and len(found) == len(expected)
     assert sum(v[0] is not None for v in expected.values()) > 100
+
+
+def test_pieces_of_texts_are_never_broadcast(spark):
+    texts = spark.createDataFrame([("Ringweg 1, Graz, AT",)], "typed string")
+    found = closest_spelling(texts, texts.select(texts.typed.alias("known")))
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line and "piece" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
