@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geoenrich.plans import enrichment as E
 from tests.compare import assert_same
@@ -88,3 +91,29 @@ def test_salted_join_equals_broadcast_join(spark, odd_dir):
     a = sorted(map(repr, map(tuple, wide.collect())))
     b = sorted(map(repr, map(tuple, salted.collect())))
     assert a == b
+
+
+def test_stored_rows_are_joined_where_they_are_written(spark, tmp_path, monkeypatch):
+    from geoenrich.operators import enrich
+    from geoenrich.sources.readers import HOTEL_SCHEMA, WEATHER_SCHEMA
+
+    plans, write = [], enrich.write_partitioned
+
+    def watched(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *args, **kwargs)
+
+    monkeypatch.setattr(enrich, "write_partitioned", watched)
+    # Made up: nine days with a crowded cell, one with a single hotel, one without hotels and the null cell.
+    readings = [(1.0, 2.0, 50.0, 10.0, f"2024-01-0{d}", 2024, 1, d if d < 9 else None, c) for d in range(1, 10) for c in ("u2ed", "u2ee", "u2ef", None)]
+    hotels = [(i // 2, f"H{i // 2}", "AT", "Wien", None, 48.0, 16.0, "u2ed") for i in range(20)] + [(99, "L", "AT", "Graz", "A", 47.0, 15.0, "u2ee")]
+    hotels += [(None, None, None, None, None, None, None, None), (98, "N", "AT", "Linz", "B", 48.0, 14.0, "zzzz")]
+    kept = spark.createDataFrame(readings, T.StructType([*WEATHER_SCHEMA.fields, T.StructField("geohash", T.StringType())]))
+    places = spark.createDataFrame(hotels, T.StructType([*HOTEL_SCHEMA.fields, T.StructField("Hotel_Geohash", T.StringType())]))
+    enrich.write_readings_hotels(kept, places, str(tmp_path / "out"), rows_per_task=50)
+    stored = spark.read.schema(E.ENRICHED_STORED_SCHEMA).parquet(str(tmp_path / "out")).select(*E.ENRICHED_COLUMNS)
+    joined = sorted(repr((*r, *(h[:7] if h else [None] * 7))) for r in readings for h in [h for h in hotels if r[8] and h[7] == r[8]] or [None])
+    assert sorted(repr(tuple(r)) for r in stored.collect()) == joined and len(joined) == 9 * 23
+    # Each side is shuffled once, by task, and the joined rows are not.
+    assert "SortMergeJoin" in plans[0] and "Exchange" not in plans[0].split("SortMergeJoin")[0]
+    assert sorted(re.findall(r"hashpartitioning\((_task|_at)#\d+L, \d+\)", plans[0])) == ["_at", "_task"]
