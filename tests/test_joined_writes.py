@@ -46,3 +46,13 @@ def test_output_by_place(spark, tables, plans, tmp_path):
     layout.write_by_place(*tables, str(tmp_path), rows_per_file=11)
     check(plans, "write_partitioned")
     assert spark.read.parquet(f"{tmp_path}/output").count() == 4 * 11
+
+
+def test_output_with_history(spark, tables, plans, tmp_path):
+    kept, hotels = tables
+    first = 19723  # 2024-01-01
+    versions = hotels.selectExpr("*", "1 AS version", f"{first} + 1 AS from_day", f"{first} + IF(Id = 0, 1, 2) AS to_day")
+    enrich.write_readings_hotels(history.mark_alone(kept, versions), versions, str(tmp_path), hotel_columns=[*enrich.HOTEL_COLUMNS, "version"])
+    check(plans, "write_partitioned")
+    counts = spark.read.parquet(str(tmp_path)).where("geohash = 'u2ed'").groupBy("day").agg({"*": "count", "Id": "count"})
+    assert sorted(map(tuple, counts.collect())) == [(1, 1, 0), (2, 9, 9), (3, 8, 8), (4, 1, 0)]
