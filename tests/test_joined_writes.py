@@ -48,6 +48,14 @@ def test_output_by_place(spark, tables, plans, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/output").count() == 4 * 11
 
 
+def test_output_after_an_export(spark, tables, plans, tmp_path):
+    kept, hotels = tables
+    refresh.update_output(hotels, kept, str(tmp_path))
+    refresh.update_output(hotels.where("Id > 0"), kept, str(tmp_path))
+    check(plans, "write_partitioned", "replace_partitions")
+    assert spark.read.parquet(f"{tmp_path}/output").count() == 4 * 10
+
+
 def test_output_with_history(spark, tables, plans, tmp_path):
     kept, hotels = tables
     first = 19723  # 2024-01-01
