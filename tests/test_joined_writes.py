@@ -56,6 +56,17 @@ def test_output_after_an_export(spark, tables, plans, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/output").count() == 4 * 10
 
 
+def test_output_of_a_stream(spark, tables, plans, tmp_path):
+    kept, hotels = tables
+    kept.drop("geohash").write.parquet(f"{tmp_path}/in")
+    hotels.write.parquet(f"{tmp_path}/hotels")
+    stream = jobs.read_weather_stream(spark, f"{tmp_path}/in")
+    jobs._run(jobs.run_enrich(stream, spark.read.parquet(f"{tmp_path}/hotels"), f"{tmp_path}/out", f"{tmp_path}/state"))
+    check(plans, "write_partitioned")
+    # All readings have the same point, which lies in another cell than the hotels.
+    assert spark.read.schema(enrichment.ENRICHED_STORED_SCHEMA).parquet(f"{tmp_path}/out").count() == 4
+
+
 def test_output_with_history(spark, tables, plans, tmp_path):
     kept, hotels = tables
     first = 19723  # 2024-01-01
