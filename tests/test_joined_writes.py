@@ -75,3 +75,24 @@ def test_output_with_history(spark, tables, plans, tmp_path):
     check(plans, "write_partitioned")
     counts = spark.read.parquet(str(tmp_path)).where("geohash = 'u2ed'").groupBy("day").agg({"*": "count", "Id": "count"})
     assert sorted(map(tuple, counts.collect())) == [(1, 1, 0), (2, 9, 9), (3, 8, 8), (4, 1, 0)]
+
+
+def test_rows_that_stay_are_not_shuffled(spark, tables, monkeypatch, tmp_path):
+    kept, hotels = tables
+    enrich.write_readings_hotels(kept, hotels, str(tmp_path))
+    stored = spark.read.schema(enrichment.ENRICHED_STORED_SCHEMA).parquet(str(tmp_path)).select(*enrich.ENRICHED_COLUMNS)
+    seen, write = [], enrichment.replace_partitions
+
+    def watched(rows, *args, **kwargs):
+        seen.append((kwargs, rows._jdf.queryExecution().executedPlan().toString()))
+        write(rows, *args, **kwargs)
+
+    monkeypatch.setattr(enrichment, "replace_partitions", watched)
+    before = sorted(map(repr, stored.collect()))
+    in_batch = stored["geohash"].eqNullSafe("u2ed")
+    new = spark.createDataFrame(stored.where(in_batch).collect(), stored.schema)
+    enrichment.replace_touched(stored.where(in_batch), stored.where(~in_batch), new, str(tmp_path))
+    again = spark.read.schema(enrichment.ENRICHED_STORED_SCHEMA).parquet(str(tmp_path)).select(*enrich.ENRICHED_COLUMNS)
+    assert sorted(map(repr, again.collect())) == before
+    # Only the new rows are dealt by date; those that stay are read from the target itself.
+    assert seen[0][0] == {"rebalance": False} and len(re.findall(r"Exchange hashpartitioning\(year", seen[0][1])) == 1
