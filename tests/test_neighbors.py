@@ -4,8 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from geoenrich.functions.coords import haversine_km
+from geoenrich.functions.geohash import cell_bounds, geohash
+from geoenrich.operators import nearest
+from geoenrich.operators.interpolate import nearest_value
 from geoenrich.operators.neighbors import nearest_others
+from geoenrich.sources.workspace import work_path
 
 
 def plain_nearest(rows, count):
@@ -44,3 +52,18 @@ def test_few_places(spark):
     two = nearest_others(spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 90.0)], schema)).collect()
     assert sorted((r.Id, r.rank, r.neighbor_id) for r in two) == [(1, 1, 2), (2, 1, 1)]
     assert nearest_others(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_nearest_readings_of_crowded_places(spark, monkeypatch):
+    """Made-up stations that rarely report, more than are looked up at once, against all pairs."""
+    monkeypatch.setattr(nearest, "FIRST_STATIONS", 3)
+    monkeypatch.setattr(nearest, "PLACES_PER_GROUP", 4)
+    rng = random.Random(1)
+    places = [(i, 10 + rng.uniform(-0.3, 0.3), 180 - rng.uniform(0, 0.3)) for i in range(12)]
+    readings = [(f"2024-01-{rng.randint(1, 9):02}", 10 + rng.uniform(-0.4, 0.4), rng.choice([-180, 179.7]) + rng.uniform(0, 0.3), float(i)) for i in range(120)]
+    p = spark.createDataFrame(places, "Id long, Latitude double, Longitude double")
+    r = spark.createDataFrame(readings, "wthr_date string, lat double, lng double, avg_tmpr_C double")
+    found = {(x.Id, x.wthr_date): x.avg_tmpr_C for x in nearest.nearest_readings(p, r).collect()}
+    pairs = p.crossJoin(r).withColumn("km", haversine_km("Latitude", "Longitude", "lat", "lng")).where("km <= 25")
+    expected = {(x.Id, x.wthr_date): x.v for x in pairs.groupBy("Id", "wthr_date").agg(F.min_by("avg_tmpr_C", "km").alias("v")).collect()}
+    assert found == expected and len(expected) > 50
