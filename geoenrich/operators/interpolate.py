@@ -21,6 +21,8 @@ PRECISION = 4
 DAYS = 10
 #: So many values of a block weigh as much as the estimate from larger blocks.
 EVEN_VALUES = 10
+#: Radians of latitude in which the nearest cell is looked for first.
+FIRST_WIDTH = 0.01
 #: A date's text that is no real date has no neighbours in time.
 FAR = 1_000_000
 
@@ -45,18 +47,18 @@ def estimate_from_others(observed: DataFrame, cells: DataFrame) -> DataFrame:
     numbers = np.where(unreal, FAR * (1 + unreal.cumsum()), dates["number"].fillna(0)).astype(np.int64)
     low, high = np.searchsorted(numbers, numbers - DAYS), np.searchsorted(numbers, numbers + DAYS, side="right")
     texts = dates["wthr_date"].to_numpy()
-    place = {text: i for i, text in enumerate(texts)}
+    places = observed.sparkSession.createDataFrame([(text, i) for i, text in enumerate(texts)], "wthr_date string, at int")
 
     sums = _blocks(observed).groupBy("level", "block", "wthr_date").agg(F.sum("value").alias("total"), F.count("*").cast("double").alias("n"))
     # A block's series has one entry per date.
-    series = sums.groupBy("level", "block").agg(F.collect_list("wthr_date").alias("dates"), F.collect_list("total").alias("totals"), F.collect_list("n").alias("ns"))
+    series = sums.join(F.broadcast(places), "wthr_date").groupBy("level", "block").agg(F.collect_list("at").alias("dates"), F.collect_list("total").alias("totals"), F.collect_list("n").alias("ns"))
     wanted = _blocks(cells.select("geohash").distinct()).join(checkpoint(series), ["level", "block"])
 
     def estimate(cell: pd.DataFrame) -> pd.DataFrame:
         table = {}
         for row in cell.itertuples():
             both = np.zeros((2, len(texts)))
-            both[:, [place[d] for d in row.dates]] = row.totals, row.ns
+            both[:, row.dates] = row.totals, row.ns
             table[row.level] = both
         own = table.pop(0, np.zeros((2, len(texts))))
         total, n = (table[max(table)] - own).sum(axis=1)
@@ -75,7 +77,8 @@ def estimate_from_others(observed: DataFrame, cells: DataFrame) -> DataFrame:
 def nearest_value(observed: DataFrame) -> DataFrame:
     """Per ``geohash`` and ``wthr_date`` the value of the nearest other cell on that date, as ``nearest_C``.
 
-    A date has at most one value per cell of the grid.  Cells are compared in blocks.
+    A date has at most one value per cell of the grid.  Cells are compared with those of a belt of latitude
+    around them, and with those of a wider one only if there is none so near.
     """
     b = cell_bounds("geohash", PRECISION)
     points = observed.select("geohash", "wthr_date", "value", F.radians(b["lat_center"]).alias("lat"), F.radians(b["lng_center"]).alias("lng"))
@@ -84,11 +87,20 @@ def nearest_value(observed: DataFrame) -> DataFrame:
         day = day.sort_values("geohash", ignore_index=True)
         lat, lng = day["lat"].to_numpy(), day["lng"].to_numpy()
         at = np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)], axis=1)
-        best = np.zeros(len(day), dtype=int)
-        for start in range(0, len(day), 1000):
-            alike = at[start : start + 1000] @ at.T
-            alike[np.arange(len(alike)), start + np.arange(len(alike))] = -2
-            best[start : start + 1000] = alike.argmax(axis=1)
+        best, left, width = np.zeros(len(day), dtype=int), np.argsort(lat, kind="stable"), FIRST_WIDTH
+        by_lat, lats = left, lat[left]
+        while len(left) and len(day) > 1:
+            open_ones = []
+            for block in np.array_split(left, len(left) // 500 + 1):
+                # No cell outside this belt is nearer than ``width``.
+                ends = np.searchsorted(lats, [lat[block[0]] - width, lat[block[-1]] + width])
+                belt = np.sort(by_lat[ends[0] : ends[1]])
+                alike = at[block] @ at[belt].T
+                alike[np.arange(len(block)), np.searchsorted(belt, block)] = -2
+                best[block] = belt[alike.argmax(axis=1)]
+                sure = alike.max(axis=1) > np.cos(width) if width < np.pi else np.ones(len(block), dtype=bool)
+                open_ones.append(block[~sure])
+            left, width = np.concatenate(open_ones), min(width * 4, np.pi)
         values = day["value"].to_numpy()[best] if len(day) > 1 else None
         return pd.DataFrame({"geohash": day["geohash"], "wthr_date": day["wthr_date"], "nearest_C": values})
 

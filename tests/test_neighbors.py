@@ -67,3 +67,18 @@ def test_nearest_readings_of_crowded_places(spark, monkeypatch):
     pairs = p.crossJoin(r).withColumn("km", haversine_km("Latitude", "Longitude", "lat", "lng")).where("km <= 25")
     expected = {(x.Id, x.wthr_date): x.v for x in pairs.groupBy("Id", "wthr_date").agg(F.min_by("avg_tmpr_C", "km").alias("v")).collect()}
     assert found == expected and len(expected) > 50
+
+
+def test_nearest_cells_are_found_in_belts(spark):
+    """Cells close together and far apart, against all pairs."""
+    rng = random.Random(2)
+    points = [(rng.uniform(40, 44), rng.uniform(0, 9)) for _ in range(60)] + [(-80.0, 10.0), (85.0, 170.0), (0.0, -100.0)]
+    cells = spark.createDataFrame(points, "lat double, lng double").select(geohash("lat", "lng").alias("geohash")).distinct()
+    observed = cells.selectExpr("geohash", "'2024-01-01' AS wthr_date", "CAST(hash(geohash) AS double) AS value")
+    b = cell_bounds("geohash")
+    at = observed.select("geohash", "value", b["lat_center"].alias("lat"), b["lng_center"].alias("lng")).collect()
+    km = lambda a, c: math.acos(min(1, math.sin(math.radians(a.lat)) * math.sin(math.radians(c.lat)) + math.cos(math.radians(a.lat)) * math.cos(math.radians(c.lat)) * math.cos(math.radians(a.lng - c.lng))))
+    for row in nearest_value(observed).collect():
+        a = next(x for x in at if x.geohash == row.geohash)
+        best = min(km(a, c) for c in at if c is not a)
+        assert row.nearest_C in {c.value for c in at if c is not a and km(a, c) <= best + 1e-7}
