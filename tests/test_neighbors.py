@@ -54,6 +54,15 @@ def test_few_places(spark):
     assert nearest_others(spark.createDataFrame([], schema)).collect() == []
 
 
+def test_tables_on_the_way_are_emptied(spark):
+    """Only the table of results still takes space afterwards."""
+    stored = lambda: {p for p in Path(work_path(spark, "materialized")).glob("*") if any(f.stat().st_size > 1000 for f in p.glob("*.parquet"))}
+    rows = [(i, (i * 37 % 170) - 85.0, (i * 91 % 350) - 175.0) for i in range(300)]
+    before = stored()
+    nearest_others(spark.createDataFrame(rows, "Id long, Latitude double, Longitude double"))
+    assert len(stored() - before) == 1
+
+
 def test_nearest_readings_of_crowded_places(spark, monkeypatch):
     """Made-up stations that rarely report, more than are looked up at once, against all pairs."""
     monkeypatch.setattr(nearest, "FIRST_STATIONS", 3)
