@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoenrich.functions.geohash import geohash
+from geoenrich.functions.geohash import geohash, valid_point
 from geoenrich.sources.readers import WEATHER_COLUMNS
 
 FAULT_CODE = -999.9  # sensor fault marker used in place of a temperature
 
-# A date written YYYY-MM-DD; to_date then rejects impossible days such as 02-30.
+#: Readings that a task gets where they are brought together.
+ROWS_PER_TASK = 100_000
+#: To more tasks than this, Spark sorts rows in memory before it sends them.
+MOST_TASKS = 200
+
+# A date written YYYY-MM-DD; the cast then rejects impossible days such as 02-30.
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -27,7 +32,8 @@ def tag_hotels(hotels: DataFrame, precision: int = 4, name: str = "Hotel_Geohash
 def parse_iso_date(text: F.Column | str) -> F.Column:
     """The date written as YYYY-MM-DD, or null for any other or impossible text."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(col.rlike(_ISO_DATE), F.try_to_date(col, "yyyy-MM-dd"))
+    # The pattern allows a line break at the end, which the cast would ignore.
+    return F.when((F.length(col) == 10) & col.rlike(_ISO_DATE), col.try_cast("date"))
 
 
 def dedup_per_cell_day(tagged: DataFrame, cell: str = "Weather_Geohash") -> DataFrame:
@@ -46,15 +52,25 @@ def dedup_per_cell_day(tagged: DataFrame, cell: str = "Weather_Geohash") -> Data
     return kept.select(*WEATHER_COLUMNS, F.col(cell).alias("geohash"))
 
 
+def bring_together(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ``rows`` of a stored table by ``keys``, to as many tasks as their number needs.
+
+    For steps by these keys where nearly all rows differ.  Aggregated before the shuffle, such rows
+    would fill the memory of the tasks that read them; the tasks after it have few rows each.
+    """
+    tasks = min(max(rows.count() // ROWS_PER_TASK, 1), MOST_TASKS)
+    return rows.repartition(tasks, *keys)
+
+
 def clean_readings(weather: DataFrame, precision: int = 4) -> DataFrame:
     """Distinct readings with a date and a cell; the fault code -999.9 reads as null.
 
     Exact repeats count once (NaN equals NaN, null equals null).  Adds ``geohash``.
+    They are brought together by date and cell, so steps by both that follow don't shuffle again.
     """
-    distinct = weather.select(*WEATHER_COLUMNS).dropDuplicates()
-    tagged = distinct.withColumn("geohash", geohash("lat", "lng", precision))
-    tagged = tagged.where(F.col("wthr_date").isNotNull() & F.col("geohash").isNotNull())
-    return tagged.select(
+    usable = weather.select(*WEATHER_COLUMNS).where(F.col("wthr_date").isNotNull() & valid_point(F.col("lat"), F.col("lng")))
+    tagged = usable.withColumn("geohash", geohash("lat", "lng", precision))
+    return bring_together(tagged, "wthr_date", "geohash").dropDuplicates().select(
         "lng",
         "lat",
         F.when(F.col("avg_tmpr_f") != FAULT_CODE, F.col("avg_tmpr_f")).alias("avg_tmpr_f"),
