@@ -36,12 +36,22 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_averages_shuffle_readings_once(spark, tables):
+    assert plan(cell_day_average(clean_readings(enrichment.weather(spark, tables)))).count("Exchange") == 1
+
+
 def test_dates_are_read_only_in_their_full_form(spark):
     texts = ["2024-02-29", "2023-02-29", "2024-2-9", "2024-02-29\n", " 2024-2-29", "2024-2-29T", "2024-13-01", "٢٠٢٤-01-01", "", None]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_date("t")).collect()
     assert [r[0] for r in found] == [dt.date(2024, 2, 29)] + [None] * 9
 
 
+@pytest.mark.parametrize("job", [places.neighbor_cell_weather])
+def test_hotels_are_repaired_once(spark, tables, job):
+    text = job(spark, tables)._jdf.queryExecution().toString()
+    assert "hotels.parquet" not in text and "regexp_replace" not in text
+
+
 def test_series_of_different_lengths_are_cut_alike():
     rng = np.random.default_rng(5)
     series = [rng.normal(0, 1, n) + 8 * (np.arange(n) > n // 2) for n in (10, 25, 40)]
