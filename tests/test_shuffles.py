@@ -46,7 +46,7 @@ def test_dates_are_read_only_in_their_full_form(spark):
     assert [r[0] for r in found] == [dt.date(2024, 2, 29)] + [None] * 9
 
 
-@pytest.mark.parametrize("job", [places.neighbor_cell_weather])
+@pytest.mark.parametrize("job", [places.neighbor_cell_weather, enrichment.join_weather_hotels])
 def test_hotels_are_repaired_once(spark, tables, job):
     text = job(spark, tables)._jdf.queryExecution().toString()
     assert "hotels.parquet" not in text and "regexp_replace" not in text
