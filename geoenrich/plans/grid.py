@@ -44,7 +44,8 @@ def neighbors(cells: DataFrame, cell: str = "geohash", precision: int = 4) -> Da
     xy = cells.select(F.col(cell).alias(cell), cell_column(cell, precision).alias("_x"), cell_row(cell, precision).alias("_y"))
     spread = xy.withColumn("_d", F.explode(dirs))
     ny = F.col("_y") + F.col("_d.dy")
-    spread = spread.where((ny >= 0) & (ny < 1 << lat_bits))
+    # Without coalesce Spark would look for cells without a row in every input row, before they are made distinct.
+    spread = spread.where(F.coalesce((ny >= 0) & (ny < 1 << lat_bits), F.lit(False)))
     nx = F.pmod(F.col("_x") + F.col("_d.dx"), F.lit(1 << lng_bits))
     return spread.select(cell, F.col("_d.direction").alias("direction"), cell_from_xy(nx, ny, precision).alias("neighbor"))
 

@@ -46,6 +46,12 @@ def test_dates_are_read_only_in_their_full_form(spark):
     assert [r[0] for r in found] == [dt.date(2024, 2, 29)] + [None] * 9
 
 
+def test_neighbours_are_decoded_from_distinct_cells_only(spark, tables):
+    found = grid.cell_neighbors(spark, tables)
+    assert "translate" not in plan(found).split("Exchange", 1)[1]
+    assert found.count() == 16
+
+
 @pytest.mark.parametrize("job", [places.neighbor_cell_weather, enrichment.join_weather_hotels])
 def test_hotels_are_repaired_once(spark, tables, job):
     text = job(spark, tables)._jdf.queryExecution().toString()
