@@ -197,26 +197,29 @@ def seasonal_temperature_model(spark: SparkSession, tables_dir: str, anomaly_sig
     """Fit an annual harmonic per cell and score every day of its observed span.
 
     Model: ``avg_tmpr_C ~ a + b cos(2 pi t / 365.25) + c sin(2 pi t / 365.25)``
-    over the cell-day means.  The normal equations are sums, accumulated in one
-    partially combined aggregation per cell and solved in closed form, so no
-    data leaves the JVM.  Every day from a cell's first to last observation
+    over the cell-day means.  The normal equations are sums over a cell's days, solved in
+    closed form, so no data leaves the JVM.  Every day from a cell's first to last observation
     gets a prediction; observed days get their residual and an anomaly flag
     when the residual exceeds ``anomaly_sigmas`` residual standard deviations.
     Cells whose days don't settle a curve (fewer than four, or all within a few days of
     the year) are predicted by their plain mean.
+
+    A cell's days are brought together once: its curve, its deviation and the days between two
+    observations all come from the same ordered rows.
     """
-    obs = dated_cell_days(cell_days(spark, tables_dir)).where(F.col("avg_tmpr_C").isNotNull())
+    days = dated_cell_days(cell_days(spark, tables_dir)).where(F.col("avg_tmpr_C").isNotNull())
     omega = 2 * math.pi / 365.25
-    t = F.unix_date("day_date").cast("double")
-    obs = obs.select("geohash", "day_date", "avg_tmpr_C", F.cos(t * omega).alias("c"), F.sin(t * omega).alias("s"))
+    cell = Window.partitionBy("geohash")
+    obs = days.select("geohash", "day_date", "avg_tmpr_C", F.lead("day_date").over(cell.orderBy("day_date")).alias("next_day"))
+    t = F.unix_date("day_date").cast("double") * omega
+    obs = obs.withColumns({"c": F.cos(t), "s": F.sin(t)})
     y, c, s = F.col("avg_tmpr_C"), F.col("c"), F.col("s")
-    sums = obs.groupBy("geohash").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(c).alias("sc"), F.sum(s).alias("ss"),
-        F.sum(c * c).alias("scc"), F.sum(s * s).alias("sss"), F.sum(c * s).alias("scs"),
-        F.sum(y).alias("sy"), F.sum(y * c).alias("syc"), F.sum(y * s).alias("sys"),
-        F.min("day_date").alias("first_day"), F.max("day_date").alias("last_day"),
-    )
+    sums = {
+        "n": F.count(F.lit(1)), "sc": F.sum(c), "ss": F.sum(s),
+        "scc": F.sum(c * c), "sss": F.sum(s * s), "scs": F.sum(c * s),
+        "sy": F.sum(y), "syc": F.sum(y * c), "sys": F.sum(y * s),
+    }
+    summed = obs.select("geohash", "day_date", "avg_tmpr_C", "next_day", "c", "s", *(v.over(cell).alias(k) for k, v in sums.items()))
 
     def det3(a, b, cc, d, e, f, g, h, i):
         return a * (e * i - f * h) - b * (d * i - f * g) + cc * (d * h - e * g)
@@ -224,36 +227,35 @@ def seasonal_temperature_model(spark: SparkSession, tables_dir: str, anomaly_sig
     n, sc, ss = F.col("n").cast("double"), F.col("sc"), F.col("ss")
     scc, sss, scs = F.col("scc"), F.col("sss"), F.col("scs")
     sy, syc, sys_ = F.col("sy"), F.col("syc"), F.col("sys")
-    det = det3(n, sc, ss, sc, scc, scs, ss, scs, sss)
+    det = F.col("det")
     settled = (F.col("n") >= 4) & (F.abs(det) > 1e-9)
-    coef = sums.select(
-        "geohash", "first_day", "last_day",
+    fitted = summed.withColumn("det", det3(n, sc, ss, sc, scc, scs, ss, scs, sss)).select(
+        "geohash", "day_date", "avg_tmpr_C", "next_day", "c", "s",
         F.when(settled, F.col("n") - 3).otherwise(F.greatest(F.col("n") - 1, F.lit(1))).alias("freedom"),
         F.when(settled, det3(sy, sc, ss, syc, scc, scs, sys_, scs, sss) / det).otherwise(sy / n).alias("a"),
         F.when(settled, det3(n, sy, ss, sc, syc, scs, ss, sys_, sss) / det).otherwise(0.0).alias("b"),
         F.when(settled, det3(n, sc, sy, sc, scc, syc, ss, scs, sys_) / det).otherwise(0.0).alias("cs"),
     )
-
-    days = coef.withColumn("day_date", F.explode(F.sequence("first_day", "last_day")))
-    td = F.unix_date("day_date").cast("double") * omega
-    days = days.withColumn(
-        "predicted_C", F.col("a") + F.col("b") * F.cos(td) + F.col("cs") * F.sin(td)
-    )
-    scored = days.join(obs.select("geohash", "day_date", "avg_tmpr_C"), ["geohash", "day_date"], "left")
-    scored = scored.withColumn("residual_C", F.col("avg_tmpr_C") - F.col("predicted_C"))
-    sigma = scored.groupBy("geohash").agg(
-        F.sqrt(F.sum(F.col("residual_C") * F.col("residual_C")) / F.first("freedom")).alias("sigma_C")
+    scored = fitted.withColumn("residual_C", y - (F.col("a") + F.col("b") * c + F.col("cs") * s))
+    spread = F.sqrt(F.sum(F.col("residual_C") * F.col("residual_C")).over(cell) / F.col("freedom"))
+    scored = scored.withColumn("sigma_C", spread)
+
+    # Each observed day and those without a reading up to the next one.
+    last = F.coalesce(F.date_sub("next_day", 1), F.col("day_date"))
+    out = scored.select(
+        "geohash", "a", "b", "cs", "sigma_C", "avg_tmpr_C", "residual_C", F.posexplode(F.sequence("day_date", last)).alias("ahead", "day_date")
     )
-    out = scored.join(sigma, "geohash")
+    td = F.unix_date("day_date").cast("double") * omega
+    observed = F.col("ahead") == 0
     return out.select(
         "geohash",
         "day_date",
-        "avg_tmpr_C",
-        "predicted_C",
-        "residual_C",
+        F.when(observed, F.col("avg_tmpr_C")).alias("avg_tmpr_C"),
+        (F.col("a") + F.col("b") * F.cos(td) + F.col("cs") * F.sin(td)).alias("predicted_C"),
+        F.when(observed, F.col("residual_C")).alias("residual_C"),
         "sigma_C",
-        F.col("avg_tmpr_C").isNull().alias("filled"),
-        F.coalesce(F.abs(F.col("residual_C")) > F.lit(anomaly_sigmas) * F.col("sigma_C"), F.lit(False)).alias("anomaly"),
+        (~observed).alias("filled"),
+        F.coalesce(observed & (F.abs(F.col("residual_C")) > F.lit(anomaly_sigmas) * F.col("sigma_C")), F.lit(False)).alias("anomaly"),
     )
 
 

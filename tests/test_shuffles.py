@@ -40,6 +40,21 @@ def test_averages_shuffle_readings_once(spark, tables):
     assert plan(cell_day_average(clean_readings(enrichment.weather(spark, tables)))).count("Exchange") == 1
 
 
+def test_seasonal_model_reads_readings_once(spark, tables):
+    found = climate.seasonal_temperature_model(spark, tables)
+    assert plan(found).count("FileScan") == 1
+    rows = sorted(found.where("geohash LIKE 'u%'").collect(), key=lambda r: r.day_date)
+    assert len(rows) == 40 and [i for i, r in enumerate(rows) if r.filled] == [5, 6, 20]
+    # The least squares fit of the same days.
+    seen = [r for r in rows if not r.filled]
+    t = np.array([(r.day_date - dt.date(1970, 1, 1)).days for r in seen]) * 2 * math.pi / 365.25
+    x = np.stack([np.ones(len(t)), np.cos(t), np.sin(t)], axis=1)
+    y = np.array([r.avg_tmpr_C for r in seen])
+    left = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    assert [r.residual_C for r in seen] == pytest.approx(left.tolist(), abs=1e-4)
+    assert rows[0].sigma_C == pytest.approx(math.sqrt((left**2).sum() / (len(t) - 3)), abs=1e-4)
+
+
 def test_dates_are_read_only_in_their_full_form(spark):
     texts = ["2024-02-29", "2023-02-29", "2024-2-9", "2024-02-29\n", " 2024-2-29", "2024-2-29T", "2024-13-01", "٢٠٢٤-01-01", "", None]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_date("t")).collect()
