@@ -67,7 +67,7 @@ def test_neighbours_are_decoded_from_distinct_cells_only(spark, tables):
     assert found.count() == 16
 
 
-@pytest.mark.parametrize("job", [places.neighbor_cell_weather, enrichment.join_weather_hotels])
+@pytest.mark.parametrize("job", [places.hotel_daily_weather, places.neighbor_cell_weather, enrichment.join_weather_hotels])
 def test_hotels_are_repaired_once(spark, tables, job):
     text = job(spark, tables)._jdf.queryExecution().toString()
     assert "hotels.parquet" not in text and "regexp_replace" not in text
