@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from geoenrich.functions import sqltext
 from geoenrich.functions.geohash import geohash
-from geoenrich.operators.cells import cell_day_average, clean_readings, tag_weather
+from geoenrich.operators.cells import bring_together, cell_day_average, clean_readings, tag_weather
 from geoenrich.operators.weather_checks import date_mismatches, quarantine_weather, unit_mismatches
 from geoenrich.operators.weather_repair import repair_readings
 from geoenrich.plans.enrichment import weather
@@ -83,17 +83,20 @@ def weather_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, cells and unusable points of each year/month/day partition before writing.
 
-    Readings are first reduced to (partition, cell, date) counts, so the
-    distinct counts run over that small table rather than over every row.
+    Cells and dates are each counted from rows that are one per partition and value, so no
+    task holds all values of a partition.
     """
-    tagged = tag_weather(weather(spark, tables_dir))
-    pre = tagged.groupBy("year", "month", "day", "Weather_Geohash", "wthr_date").agg(F.count(F.lit(1)).alias("n"))
-    return pre.groupBy("year", "month", "day").agg(
+    part = ["year", "month", "day"]
+    tagged = tag_weather(weather(spark, tables_dir)).select(*part, "Weather_Geohash", "wthr_date")
+    cells = bring_together(tagged.drop("wthr_date"), *part, "Weather_Geohash").groupBy(*part, "Weather_Geohash").agg(F.count(F.lit(1)).alias("n"))
+    per_part = cells.groupBy(*part).agg(
         F.sum("n").cast("long").alias("rows"),
-        F.count_distinct("Weather_Geohash").alias("distinct_cells"),
+        F.count("Weather_Geohash").alias("distinct_cells"),
         F.sum(F.when(F.col("Weather_Geohash").isNull(), F.col("n")).otherwise(0)).cast("long").alias("null_cell_rows"),
-        F.count_distinct("wthr_date").alias("dates"),
     )
+    dates = tagged.select(*part, "wthr_date").distinct().groupBy(*(F.col(c).alias(f"_{c}") for c in part)).agg(F.count("wthr_date").alias("dates"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in part]
+    return per_part.join(dates, same).select(*per_part.columns, "dates")
 
 
 def fit_unit_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,6 +40,13 @@ def test_averages_shuffle_readings_once(spark, tables):
     assert plan(cell_day_average(clean_readings(enrichment.weather(spark, tables)))).count("Exchange") == 1
 
 
+def test_partition_stats_count_without_copies_of_rows(spark, tables):
+    found = weather.daily_partition_stats(spark, tables)
+    assert "Expand" not in plan(found)
+    rows = {(r.month, r.day): (r.rows, r.distinct_cells, r.null_cell_rows, r.dates) for r in found.collect()}
+    assert rows[1, 4] == (3, 2, 0, 1) and rows[2, None] == (1, 0, 1, 1)
+
+
 def test_seasonal_model_reads_readings_once(spark, tables):
     found = climate.seasonal_temperature_model(spark, tables)
     assert plan(found).count("FileScan") == 1
