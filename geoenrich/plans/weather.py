@@ -49,7 +49,7 @@ def write_weather_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def drop_repeated_weather_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct reading with how many input rows equal it."""
-    return weather(spark, tables_dir).groupBy(*WEATHER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return bring_together(weather(spark, tables_dir), *WEATHER_COLUMNS).groupBy(*WEATHER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def weather_cell_day_average(spark: SparkSession, tables_dir: str) -> DataFrame:

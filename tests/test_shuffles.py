@@ -40,6 +40,12 @@ def test_averages_shuffle_readings_once(spark, tables):
     assert plan(cell_day_average(clean_readings(enrichment.weather(spark, tables)))).count("Exchange") == 1
 
 
+def test_repeated_rows_are_counted_after_the_shuffle(spark, tables):
+    found = weather.drop_repeated_weather_rows(spark, tables)
+    assert "Aggregate" not in plan(found).split("Exchange")[1]
+    assert sorted(r.copies for r in found.collect())[-2:] == [1, 2]
+
+
 def test_partition_stats_count_without_copies_of_rows(spark, tables):
     found = weather.daily_partition_stats(spark, tables)
     assert "Expand" not in plan(found)
