@@ -144,15 +144,16 @@ def temperature_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def temperature_outliers(spark: SparkSession, tables_dir: str, threshold_c: float = 10.0) -> DataFrame:
     """Readings more than ``threshold_c`` from the median of their cell and date (groups of 3 or more).
 
-    The exact median keeps one count per distinct value, and temperatures have
-    one decimal, so a group's state stays small however many readings it has.
+    A group's readings are numbered by temperature; the median is the mean of the one or two in the
+    middle.  So readings are shuffled and sorted once, and no group is held in memory.
     """
     clean = clean_readings(weather(spark, tables_dir)).where(F.col("avg_tmpr_C").isNotNull())
-    med = clean.groupBy("wthr_date", "geohash").agg(
-        F.count(F.lit(1)).alias("_n"), F.median("avg_tmpr_C").alias("median_C")
-    ).where(F.col("_n") >= 3)
-    j = clean.join(med, ["wthr_date", "geohash"])
-    return j.where(F.abs(F.col("avg_tmpr_C") - F.col("median_C")) > threshold_c).select(
+    group = Window.partitionBy("geohash", "wthr_date")
+    ranked = clean.withColumn("_at", F.row_number().over(group.orderBy("avg_tmpr_C")))
+    counted = ranked.withColumn("_n", F.count(F.lit(1)).over(group)).where(F.col("_n") >= 3)
+    in_middle = (2 * F.col("_at")).between(F.col("_n"), F.col("_n") + 2)
+    found = counted.withColumn("median_C", F.avg(F.when(in_middle, F.col("avg_tmpr_C"))).over(group))
+    return found.where(F.abs(F.col("avg_tmpr_C") - F.col("median_C")) > threshold_c).select(
         *WEATHER_COLUMNS, "geohash", "median_C"
     )
 
