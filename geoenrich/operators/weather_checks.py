@@ -45,10 +45,11 @@ def bad_temperature(f: F.Column, c: F.Column) -> F.Column:
 
 def quarantine_weather(weather: DataFrame) -> DataFrame:
     """Every reading with ``reason``: the first rule it breaks, or null when valid."""
-    problem = date_problem(weather)
+    d = F.col("wthr_date").try_cast("date")  # the first rule has checked its form
+    same_day = (F.year(d) == F.col("year")) & (F.month(d) == F.col("month")) & (F.dayofmonth(d) == F.col("day"))
     reason = (
-        F.when(problem == "bad_date", F.lit("bad_date"))
-        .when(problem.isNotNull(), F.lit("date_parts"))
+        F.when(parse_iso_date("wthr_date").isNull(), F.lit("bad_date"))
+        .when(~F.coalesce(same_day, F.lit(False)), F.lit("date_parts"))
         .when(bad_point(F.col("lat"), F.col("lng")), F.lit("bad_point"))
         .when(bad_temperature(F.col("avg_tmpr_f"), F.col("avg_tmpr_C")), F.lit("bad_temperature"))
     )

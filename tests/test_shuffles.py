@@ -74,6 +74,12 @@ def test_outliers_read_readings_once(spark, tables):
     assert [(r.avg_tmpr_C, r.median_C) for r in found.collect()] == [(30.0, 10.5)]
 
 
+def test_checks_look_at_the_form_of_a_date_once(spark, tables):
+    found = quarantine_weather(enrichment.weather(spark, tables))
+    assert plan(found).count("RLIKE") == 1
+    assert [r.reason for r in found.where("reason IS NOT NULL").collect()] == ["bad_date"]
+
+
 def test_dates_are_read_only_in_their_full_form(spark):
     texts = ["2024-02-29", "2023-02-29", "2024-2-9", "2024-02-29\n", " 2024-2-29", "2024-2-29T", "2024-13-01", "٢٠٢٤-01-01", "", None]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_date("t")).collect()
