@@ -88,7 +88,7 @@ def temperature_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cell_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days without a reading between each cell's first and last dated reading."""
-    days = dated_cell_days(cell_days(spark, tables_dir))
+    days = dated_cell_days(cell_days(spark, tables_dir)).select("geohash", "day_date")
     w = Window.partitionBy("geohash").orderBy("day_date")
     gaps = days.select(
         "geohash",
@@ -98,7 +98,7 @@ def cell_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = gaps.groupBy("geohash").agg(
         F.min("day_date").alias("first_date"),
         F.max("day_date").alias("last_date"),
-        F.count_distinct("day_date").alias("_days"),
+        F.count("day_date").alias("_days"),  # a cell has one row per date
         F.max("_gap").alias("_longest"),
     )
     span = F.datediff("last_date", "first_date") + 1

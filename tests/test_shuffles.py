@@ -53,6 +53,12 @@ def test_partition_stats_count_without_copies_of_rows(spark, tables):
     assert rows[1, 4] == (3, 2, 0, 1) and rows[2, None] == (1, 0, 1, 1)
 
 
+def test_coverage_counts_dates_without_a_set_of_them(spark, tables):
+    found = climate.cell_coverage_gaps(spark, tables)
+    assert "distinct" not in plan(found)
+    assert sorted((r.days_with_data, r.missing_days, r.longest_gap) for r in found.collect()) == [(1, 0, 0), (37, 3, 2)]
+
+
 def test_seasonal_model_reads_readings_once(spark, tables):
     found = climate.seasonal_temperature_model(spark, tables)
     assert plan(found).count("FileScan") == 1
