@@ -5,8 +5,9 @@ similarity of at least 0.8.  Equal lines are found at any length by a 128-bit ke
 text.  Similarity compares tokens, a line's runs of five words; lines of fewer words have none.
 
 Two similar lines share a token among the first fifth of their tokens, under any order
-that all lines follow.  That is used twice.  First, under the order of the token hashes,
-to find the few lines that can have a partner at all: this needs only that fifth.
+that all lines follow, and one more for each token by which that prefix is longer.  That is used twice.
+First, under the order of their first words' hashes, to find the few lines that can have a partner at
+all: only the tokens of a prefix are hashed, and a phrase that many lines contain isn't enough.
 Then, among those lines, tokens are counted in a sketch and ordered by rarity, and lines are joined on
 the tokens of their prefix, under bounds on their lengths and on the places of the
 shared token, with the similarity itself as the last condition.  Each line is first
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 
 from geoenrich.sources.workspace import checkpoint, passing_tables
 
-#: What parts words: ASCII white space.
-SPACE = r"[\x20\x09-\x0D]+"
 RUN = 5
+#: How many tokens a line must share to be compared with others at all.
+SHARED = 3
 #: The largest size of what goes to every task: bits of a membership map, slots of the sketch that counts
 #: tokens.  Up to these, both grow with the data; beyond, they rule out less, and the joins do more.
 MOST_BITS, MOST_SLOTS = 1 << 28, 1 << 18
@@ -39,16 +40,40 @@ def room_for(n: int, most: int) -> int:
     return min(most, 1 << max(16, (n - 1).bit_length()))
 
 
+def run_starts(lines: DataFrame) -> DataFrame:
+    """Add the hashes of each ``line``'s words as ``words``, and of those that begin a run of five as ``starts``."""
+    line = F.col("line")
+    for space in "\t\x0b\x0c\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    lines = lines.withColumn("words", F.transform(F.array_remove(F.split(line, " "), ""), lambda word: F.xxhash64(word)))
+    return lines.withColumn("starts", F.slice("words", F.lit(1), F.greatest(F.size("words") - RUN + 1, F.lit(0))))
+
+
+def run_hash(start: Column, at: Column) -> Column:
+    """The hash of the run of five words that begins with the word hash ``start`` at place ``at``."""
+    return F.xxhash64(start, *(F.get("words", at + k) for k in range(1, RUN)))
+
+
 def add_tokens(lines: DataFrame) -> DataFrame:
     """Add the set of hashes of each ``line``'s runs of five words as ``tokens``; shorter lines have none."""
-    shifted = lambda of, by: F.slice(of, F.lit(by + 1), F.greatest(F.size(of) - by, F.lit(0)))
-    cut = lambda of, by: F.slice(of, F.lit(1), F.greatest(F.size(of) - by, F.lit(0)))
-    join = lambda a, b: F.zip_with(a, b, lambda x, y: F.xxhash64(x, y))
-    lines = lines.withColumn("one", F.transform(F.array_remove(F.split("line", SPACE), ""), lambda w: F.xxhash64(w)))
-    lines = lines.withColumn("two", join(cut("one", 1), shifted("one", 1)))
-    lines = lines.withColumn("four", join(cut("two", 2), shifted("two", 2)))
-    lines = lines.withColumn("tokens", F.array_distinct(join(cut("four", 1), shifted("one", RUN - 1))))
-    return lines.drop("one", "two", "four")
+    lines = run_starts(lines)
+    return lines.withColumn("tokens", F.array_distinct(F.transform("starts", run_hash))).drop("words", "starts")
+
+
+def add_prefix(lines: DataFrame) -> DataFrame:
+    """Add as ``prefix`` the tokens of each ``line`` that come first when ordered by the hash of their first word.
+
+    Any similar line has at least ``least`` of them in its own prefix.  Tokens with the same first word stay
+    together, and as many different first words are taken as the prefix needs tokens, so it is never too short.
+    """
+    lines = run_starts(lines).withColumn("firsts", F.sort_array(F.array_distinct("starts")))
+    last = F.get("firsts", prefix_size(F.size("starts"), SHARED) - 1)
+    # A line has at least as many tokens as different first words; of up to four tokens, similar lines share all.
+    lines = lines.withColumns({"last": last, "least": F.least(F.size("firsts"), F.lit(SHARED))})
+    # Without a last word there are too few different ones, and all tokens count.
+    is_early = lambda start: F.col("last").isNull() | (start <= F.col("last"))
+    runs = F.transform("starts", lambda start, at: F.when(is_early(start), run_hash(start, at)))
+    return lines.withColumn("prefix", F.array_distinct(F.array_compact(runs))).drop("words", "starts", "firsts", "last")
 
 
 def split_lines(documents: DataFrame) -> DataFrame:
@@ -58,9 +83,9 @@ def split_lines(documents: DataFrame) -> DataFrame:
     return lines.withColumns({"key": F.xxhash64("line"), "key2": F.xxhash64("line", F.lit(1))})
 
 
-def prefix_size(n: Column) -> Column:
-    """How many tokens of a set of ``n`` must be looked at to meet every set with similarity 0.8."""
-    return n - F.floor((4 * n + 4) / 5).cast("int") + 1
+def prefix_size(n: Column, shared: int = 1) -> Column:
+    """How many tokens of a set of ``n`` must be looked at to meet every set with similarity 0.8 in ``shared`` tokens."""
+    return n - F.floor((4 * n + 4) / 5).cast("int") + shared
 
 
 def membership(values: DataFrame) -> Callable[[Column], Column]:
@@ -95,23 +120,31 @@ def token_classes(lines: DataFrame) -> bytes:
     n = room_for(lines.agg(F.sum(F.size("tokens"))).first()[0] or 0, MOST_SLOTS)
     slots = lines.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", F.lit(n)).alias("slot"))
     every = lines.sparkSession.range(n).join(slots.agg(F.count("*").alias("n")), F.col("id") == F.col("slot"), "left")
-    sized = every.select("id", F.char(48 + F.floor(4 * F.log2(1 + F.coalesce("n", F.lit(0))))).alias("size"))
+    sized = every.select("id", F.char(1 + F.floor(4 * F.log2(1 + F.coalesce("n", F.lit(0))))).alias("size"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("id", "size")))["size"], "")
     return sized.agg(text.alias("sizes")).first()["sizes"].encode("latin-1")
 
 
 def by_rarity(tokens: str, classes: bytes) -> Column:
-    """The tokens of a line, rarest first; ties follow the hashes."""
+    """The tokens of a line, rarest first, each with its class in place of its upper 8 bits; ties follow the hashes."""
     size = lambda token: F.substring(F.lit(classes), F.pmod(token, F.lit(len(classes))).cast("int") + 1, 1)
-    pairs = F.sort_array(F.transform(tokens, lambda token: F.struct(size(token).alias("size"), token.alias("token"))))
-    return F.transform(pairs, lambda pair: pair["token"])
+    rank = lambda token: F.shiftleft(F.ascii(size(token).cast("string")).cast("long"), 56)
+    ranked = lambda token: rank(token).bitwiseOR(token.bitwiseAND(F.lit((1 << 56) - 1)))
+    return F.sort_array(F.transform(tokens, ranked))
 
 
-def lines_with_earlier_match(documents: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The ``key`` and ``key2`` of every different line that is similar to an earlier one."""
-    tokens = lines.select("key", F.explode("prefix").alias("token"))
-    is_candidate = membership(with_shared_token(tokens).select("key").distinct())
+def may_have_match(lines: DataFrame) -> Callable[[Column], Column]:
+    """A test for the ``key`` of a line: true for all of ``lines`` that are similar to another, and for few others."""
+    tokens = with_shared_token(lines.select("key", "least", F.explode("prefix").alias("token")))
+    # Equal lines have the same tokens, which count once.
+    shared = tokens.distinct().groupBy("key", "least").count()
+    return membership(shared.where("count >= least").select("key"))
 
+
+def lines_with_earlier_match(
+    documents: DataFrame, firsts: DataFrame, is_candidate: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``key`` and ``key2`` of every different line that is similar to an earlier one."""
     texts = split_lines(documents).where(is_candidate(F.col("key")))
     first = firsts.where(is_candidate(F.col("key"))).select("key", "key2", "first")
     with passing_tables(documents.sparkSession) as keep:
@@ -125,8 +158,12 @@ def lines_with_earlier_match(documents: DataFrame, lines: DataFrame, firsts: Dat
 
 def with_shared_token(entries: DataFrame) -> DataFrame:
     """The rows of ``entries`` whose ``token`` also occurs under another ``key``."""
-    shared = entries.groupBy("token").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b")
-    shared = checkpoint(shared.select("token"))
+    # One half of the tokens after the other, so only one is on disk at a time.
+    halves = []
+    for odd in (0, 1):
+        half = entries.where(F.col("token").bitwiseAND(F.lit(1)) == odd).groupBy("token")
+        halves.append(checkpoint(half.agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("token")))
+    shared = checkpoint(halves[0].unionByName(halves[1]))
     # The map rules out most rows before the join moves any.
     return entries.where(membership(shared)(F.col("token"))).join(shared, "token", "left_semi")
 
@@ -206,17 +243,16 @@ def line_mark(line_no: Column, key: Column) -> Column:
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Per document with repeated lines, ``doc_id`` and ``removed``: the lines' marks."""
-    lines = add_tokens(split_lines(documents)).select(
-        "doc_id", "line_no", "key", "key2",
-        F.slice(F.sort_array("tokens"), F.lit(1), prefix_size(F.size("tokens"))).alias("prefix"),
-    )
-    lines = checkpoint(lines)
+    with passing_tables(documents.sparkSession) as keep:
+        prefixes = keep(add_prefix(split_lines(documents)).select("doc_id", "line_no", "key", "key2", "least", "prefix"))
+        lines = checkpoint(prefixes.drop("least", "prefix"))
+        is_candidate = may_have_match(prefixes)
     firsts = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
     firsts = checkpoint(firsts)
-    similar = lines_with_earlier_match(documents, lines, firsts).withColumn("similar", F.lit(True))
+    similar = lines_with_earlier_match(documents, firsts, is_candidate).withColumn("similar", F.lit(True))
     marks = firsts.join(similar, ["key", "key2"], "left").where("similar or n > 1").select("key", "key2", "first", "similar")
     again = F.col("similar").isNotNull() | ~F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))
-    removed = lines.drop("prefix").join(checkpoint(marks), ["key", "key2"]).where(again)
+    removed = lines.join(checkpoint(marks), ["key", "key2"]).where(again)
     return removed.groupBy("doc_id").agg(F.collect_set(line_mark(F.col("line_no"), F.col("key"))).alias("removed"))
 
 

@@ -3,7 +3,7 @@
 import random
 import re
 
-from geoenrich.llm.line_dedup import remove_repeated_lines
+from geoenrich.llm.line_dedup import add_prefix, may_have_match, remove_repeated_lines, split_lines
 
 
 def shingles(line):
@@ -51,6 +51,25 @@ def test_short_lines_and_words_parted_by_tabs_or_not_at_all(spark):
     assert {r.doc_id: (r.text, r.lines_removed) for r in rows} == {1: (first, 0), 2: ("\nRead  more\n \t\nnew", 3)}
 
 
+def test_a_common_phrase_alone_makes_no_candidates(spark):
+    rng = random.Random(5)
+    # Made up: 200 lines with one phrase in common, and a near copy of the first.
+    lines = [" ".join(["all in one same phrase", *(f"w{rng.randrange(10**6)}" for _ in range(40))]) for _ in range(200)]
+    documents = spark.createDataFrame(list(enumerate([*lines, lines[0] + " more"])), "doc_id long, text string")
+    prefixes = add_prefix(split_lines(documents))
+    found = {r.doc_id for r in prefixes.where(may_have_match(prefixes)(prefixes["key"])).select("doc_id").collect()}
+    assert {0, 200} <= found and len(found) < 10
+
+
+def test_similar_lines_of_few_or_repeated_runs(spark):
+    # Made up: lines of one to six runs of five words, and lines whose runs all begin with few different words.
+    lines = [" ".join(f"{n}{c}" for c in "abcdefghij"[: n + 4]) for n in range(1, 7)]
+    lines += ["x y " * 9 + "z", "x x x y " * 12, "x " * 30]
+    documents = [(i, line) for i, line in enumerate([*lines, *(line + " " for line in lines), lines[5] + " k", "x " * 31])]
+    rows = remove_repeated_lines(spark.createDataFrame(documents, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == expected(documents)
+
+
 def test_rows_without_or_with_equal_ids(spark):
     line = "one two three four five six"
     rows = remove_repeated_lines(spark.createDataFrame([(None, line), (1, line), (1, line), (2, f"x\n{line}")], "doc_id long, text string"))
